@@ -1,0 +1,79 @@
+"""Keyed tables that absorb batches of rows: upsert by key, exactly once per batch.
+
+A :class:`KeyedTable` is a folder of numbered snapshots plus a commit log.
+Merging batch ``b`` reads the latest committed snapshot, unions the batch,
+keeps one row per key and writes snapshot ``b``; only then is ``b`` added to
+the log.  So:
+
+* merging a batch id that is already in the log changes nothing, which is
+  what a stream replaying its last batch after a restart needs;
+* a merge that dies half-way leaves no commit, and rerunning it rewrites the
+  same snapshot folder;
+* readers always see a complete snapshot.
+
+Which row a key keeps is the largest by ``order``: for example the latest
+plan change by (start date, plan id), or the newest batch for running totals.
+The result then does not depend on how rows were split into batches or in
+what order the batches came, as long as the ordering is total.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("snapshot", T.StringType())])
+
+
+class KeyedTable:
+    """A table with one row per ``keys``, kept as committed snapshots under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[str], schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.order = list(order)
+        self.schema = schema
+        self.log_path = f"{self.path}/_commits"
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+        except AnalysisException:
+            return None
+
+    def last_commit(self) -> tuple[int, str] | None:
+        """The newest committed (batch id, snapshot folder), or None before the first merge."""
+        log = self._log()
+        if log is None:
+            return None
+        row = log.orderBy(F.desc("batch_id")).select("batch_id", "snapshot").first()
+        return (row.batch_id, row.snapshot) if row else None
+
+    def is_committed(self, batch_id: int) -> bool:
+        log = self._log()
+        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def current(self) -> DataFrame:
+        """The table as of the newest commit (empty before the first merge)."""
+        last = self.last_commit()
+        if last is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(last[1])
+
+    def merge(self, batch: DataFrame, batch_id: int) -> bool:
+        """Upsert ``batch`` as batch ``batch_id``; returns False when that batch was merged before."""
+        if self.is_committed(batch_id):
+            return False
+        columns = [f.name for f in self.schema.fields]
+        rest = [c for c in columns if c not in self.keys and c not in self.order]
+        rows = self.current().unionByName(batch.select(*columns))
+        best = F.max(F.struct(*self.order, *rest)).alias("best")
+        merged = rows.groupBy(*self.keys).agg(best).select(*self.keys, *[F.col(f"best.{c}").alias(c) for c in self.order + rest])
+        snapshot = f"{self.path}/snapshot-{batch_id:020d}"
+        merged.select(*columns).write.mode("overwrite").parquet(snapshot)
+        commit = self.spark.createDataFrame([(int(batch_id), snapshot)], _LOG_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(self.log_path)
+        return True
