@@ -384,11 +384,17 @@ FROM m
 """
 
 
-def approx_customer_visit_days(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct visit days per customer (relative standard deviation ``rsd``)."""
-    return purchases.groupBy("customer_id").agg(
-        F.approx_count_distinct("order_date", rsd).cast("bigint").alias("visit_days")
-    )
+def approx_customer_visit_days(purchases: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct visit days per customer from a mergeable HLL sketch.
+
+    Each task builds a DataSketches HLL sketch per customer and the shuffle
+    merges them, so no task holds a customer's raw days.  Small sketches stay
+    in list/set mode, which is near exact for the few hundred days a customer
+    can have; ``lg_config_k`` = 12 bounds the large-set relative error near
+    1.6%.  Days are hashed as their day number.
+    """
+    sketch = F.hll_sketch_agg(F.unix_date("order_date"), lg_config_k)
+    return purchases.groupBy("customer_id").agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("visit_days"))
 
 
 # Runners over a folder of tables.

@@ -87,8 +87,9 @@ def churn_propensity_model(
 
     A small gradient-boosted tree classifier (20 shallow trees, at least 20
     customers per leaf, so it does not chase noise in small histories) is
-    trained on customers with even ids and scores every eligible customer.  Features never look past
-    ``cutoff``; the label is read only from the following window.
+    trained on customers with even ids and scores every eligible customer.
+    Features never look past ``cutoff``; the label is read only from the
+    following window.
     """
     features = churn_features(subscriptions, plans, cutoff)
     labelled = features.join(churn_labels(subscriptions, plans, cutoff, horizon_days), "customer_id", "left").fillna(
