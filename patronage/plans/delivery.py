@@ -304,9 +304,11 @@ def dish_demand_report(lines: DataFrame, deliveries: DataFrame, dish_names: Data
 def dish_pair_cooccurrence(lines: DataFrame, dish_names: DataFrame) -> DataFrame:
     """Orders containing each unordered pair of different known dishes.
 
-    Each order's distinct dish ids are collected (an order has at most thirty
-    lines) and the pairs are generated inside the row, so no self-join is
-    needed.
+    Each order's distinct dish ids are collected into a set, which is
+    merged map-side and holds at most one entry per known dish however many
+    lines the order has; the pairs are generated inside that row, so there
+    is no self-join of lines and the pairs per order are bounded by the dish
+    catalogue, not by the order's size.
     """
     known = lines.join(dish_names.select("dish_id"), "dish_id", "left_semi")
     sets = known.groupBy("order_id").agg(F.array_sort(F.collect_set("dish_id")).alias("d"))
