@@ -1,20 +1,27 @@
 """Keyed tables that absorb batches of rows: upsert by key, exactly once per batch.
 
-A :class:`KeyedTable` is a folder of numbered snapshots plus a commit log.
-Merging batch ``b`` reads the latest committed snapshot, unions the batch,
-keeps one row per key and writes snapshot ``b``; only then is ``b`` added to
-the log.  So:
+A :class:`KeyedTable` is a folder of immutable parts plus a commit log, kept
+like a log-structured merge tree:
 
-* merging a batch id that is already in the log changes nothing, which is
-  what a stream replaying its last batch after a restart needs;
-* a merge that dies half-way leaves no commit, and rerunning it rewrites the
-  same snapshot folder;
-* readers always see a complete snapshot.
+* merging batch ``b`` writes only the batch's rows (one per key) as part
+  ``delta-b`` and then appends ``b`` to the log, so a merge costs the size of
+  the batch, not the size of the table;
+* every ``compact_every`` merges the current table is written once as part
+  ``base-b``, so a reader combines one base with at most ``compact_every``
+  deltas;
+* reading combines the newest base and the later deltas with one aggregate
+  per key (partial aggregation runs before the shuffle).
 
 Which row a key keeps is the largest by ``order``: for example the latest
-plan change by (start date, plan id), or the newest batch for running totals.
-The result then does not depend on how rows were split into batches or in
-what order the batches came, as long as the ordering is total.
+plan change by (start date, plan id), or the newest batch for running
+totals.  Taking a maximum is associative and commutative, so the result does
+not depend on how rows were split into batches, in what order the batches
+came, or when compaction ran.
+
+Merging a batch id that is already in the log changes nothing, which is what
+a stream replaying its last batch after a restart needs.  A merge that dies
+before its log entry leaves no commit, and rerunning it overwrites the same
+part folder, so readers only ever see committed parts.
 """
 
 from __future__ import annotations
@@ -24,18 +31,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("snapshot", T.StringType())])
+_LOG_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("part", T.StringType()),
+])
 
 
 class KeyedTable:
-    """A table with one row per ``keys``, kept as committed snapshots under ``path``."""
+    """A table with one row per ``keys``, kept as committed base and delta parts under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[str], schema: T.StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: list[str],
+        order: list[str],
+        schema: T.StructType,
+        compact_every: int = 8,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
         self.schema = schema
+        self.compact_every = compact_every
         self.log_path = f"{self.path}/_commits"
 
     def _log(self) -> DataFrame | None:
@@ -44,36 +65,66 @@ class KeyedTable:
         except AnalysisException:
             return None
 
-    def last_commit(self) -> tuple[int, str] | None:
-        """The newest committed (batch id, snapshot folder), or None before the first merge."""
+    def _live_parts(self) -> tuple[str | None, list[str]]:
+        """The newest base part and the delta parts committed after it.
+
+        Commits are ordered by their sequence number, not by batch id, so
+        batches may arrive in any order.  The log holds one small row per
+        commit; only the rows after the newest base reach the driver, at most
+        ``compact_every`` of them.
+        """
         log = self._log()
         if log is None:
-            return None
-        row = log.orderBy(F.desc("batch_id")).select("batch_id", "snapshot").first()
-        return (row.batch_id, row.snapshot) if row else None
+            return None, []
+        base = log.where(F.col("kind") == "base").orderBy(F.desc("seq")).select("seq", "part").first()
+        deltas = log.where(F.col("kind") == "delta")
+        if base is not None:
+            deltas = deltas.where(F.col("seq") > base.seq)
+        parts = [r.part for r in deltas.orderBy("seq").select("part").collect()]
+        return (base.part if base else None), parts
 
     def is_committed(self, batch_id: int) -> bool:
         log = self._log()
         return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        columns = [f.name for f in self.schema.fields]
+        rest = [c for c in columns if c not in self.keys and c not in self.order]
+        best = F.max(F.struct(*self.order, *rest)).alias("best")
+        kept = rows.groupBy(*self.keys).agg(best)
+        return kept.select(*self.keys, *[F.col(f"best.{c}").alias(c) for c in self.order + rest]).select(*columns)
+
     def current(self) -> DataFrame:
         """The table as of the newest commit (empty before the first merge)."""
-        last = self.last_commit()
-        if last is None:
+        base, deltas = self._live_parts()
+        parts = ([base] if base else []) + deltas
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(last[1])
+        rows = self.spark.read.schema(self.schema).parquet(*parts)
+        return rows if not deltas else self._reduce(rows)
+
+    def _commit(self, batch_id: int, kind: str, part: str) -> None:
+        """Append one log row; a table has one writer at a time, so the row count orders commits."""
+        log = self._log()
+        seq = 0 if log is None else log.count()
+        entry = self.spark.createDataFrame([(seq, int(batch_id), kind, part)], _LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
 
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
         """Upsert ``batch`` as batch ``batch_id``; returns False when that batch was merged before."""
         if self.is_committed(batch_id):
             return False
         columns = [f.name for f in self.schema.fields]
-        rest = [c for c in columns if c not in self.keys and c not in self.order]
-        rows = self.current().unionByName(batch.select(*columns))
-        best = F.max(F.struct(*self.order, *rest)).alias("best")
-        merged = rows.groupBy(*self.keys).agg(best).select(*self.keys, *[F.col(f"best.{c}").alias(c) for c in self.order + rest])
-        snapshot = f"{self.path}/snapshot-{batch_id:020d}"
-        merged.select(*columns).write.mode("overwrite").parquet(snapshot)
-        commit = self.spark.createDataFrame([(int(batch_id), snapshot)], _LOG_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self.log_path)
+        part = f"{self.path}/delta-{batch_id:020d}"
+        self._reduce(batch.select(*columns)).write.mode("overwrite").parquet(part)
+        self._commit(batch_id, "delta", part)
+        _, deltas = self._live_parts()
+        if len(deltas) >= self.compact_every:
+            self.compact(batch_id)
         return True
+
+    def compact(self, batch_id: int) -> None:
+        """Write the current table as one base part, so readers skip the deltas before it."""
+        part = f"{self.path}/base-{batch_id:020d}"
+        self.current().write.mode("overwrite").parquet(part)
+        self._commit(batch_id, "base", part)

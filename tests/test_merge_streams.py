@@ -1,0 +1,98 @@
+"""Keyed merges and streams: exactly-once batches, restarts, and agreement with the batch jobs."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from oracle import assert_same
+from patronage.operators.merge import KeyedTable
+from patronage.plans import loyalty
+from patronage.sources.tables import load
+from patronage.streaming import jobs
+
+SCHEMA = T.StructType([
+    T.StructField("k", T.LongType()), T.StructField("v", T.LongType()), T.StructField("note", T.StringType()),
+])
+
+
+def _batch(spark, rows):
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+BATCHES = [
+    [(1, 5, "a"), (2, 1, "b"), (1, 7, "c")],
+    [(2, 3, "d"), (3, 3, "e")],
+    [(1, 6, "f"), (4, 0, None)],
+    [(3, 9, "g"), (3, 9, "g")],
+    [(5, 2, "h"), (2, 2, "i")],
+]
+
+
+def _expected():
+    best: dict[int, tuple] = {}
+    for rows in BATCHES:
+        for k, v, note in rows:
+            cand = (v, note or "")
+            if k not in best or cand > (best[k][1], best[k][2] or ""):
+                best[k] = (k, v, note)
+    return sorted(best.values())
+
+
+@pytest.mark.parametrize("compact_every", [1, 2, 100])
+def test_merges_keep_the_largest_row_per_key_once_per_batch(spark, compact_every):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), ["k"], ["v"], SCHEMA, compact_every=compact_every)
+    assert table.current().count() == 0
+    for i, rows in enumerate(BATCHES):
+        assert table.merge(_batch(spark, rows), i)
+    assert not table.merge(_batch(spark, [(1, 100, "replayed")]), 2)
+    assert sorted(tuple(r) for r in table.current().collect()) == _expected()
+
+
+def test_batch_order_does_not_matter(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), ["k"], ["v"], SCHEMA, compact_every=2)
+    for i, rows in reversed(list(enumerate(BATCHES))):
+        table.merge(_batch(spark, rows), i)
+    assert sorted(tuple(r) for r in table.current().collect()) == _expected()
+
+
+@pytest.fixture(scope="module")
+def arriving(spark, odd):
+    """The odd tables rewritten as folders of several files, so streams see several micro-batches."""
+    root = tempfile.mkdtemp(prefix="arriving-")
+    for name in ("purchases", "order_lines", "deliveries", "subscriptions"):
+        load(spark, odd, name).repartition(4).write.parquet(os.path.join(root, f"{name}.parquet"))
+    for name in ("menu", "members", "couriers", "dish_names", "dish_recipes", "toppings", "plans"):
+        load(spark, odd, name).write.parquet(os.path.join(root, f"{name}.parquet"))
+    return root
+
+
+def test_spend_stream_survives_a_restart(spark, arriving):
+    out = tempfile.mkdtemp(prefix="spend-")
+    menu = load(spark, arriving, "menu")
+    first = jobs.stream_customer_spend(spark, arriving, menu, out, max_files_per_trigger=1)
+    exact = loyalty.customer_spend(load(spark, arriving, "purchases"), menu)
+    assert sorted(first.collect()) == sorted(exact.collect())
+    again = jobs.stream_customer_spend(spark, arriving, menu, out, max_files_per_trigger=1)
+    assert sorted(again.collect()) == sorted(exact.collect())
+
+
+def test_streams_in_several_batches_end_where_the_batch_jobs_do(spark, arriving):
+    def fresh():
+        return tempfile.mkdtemp(prefix="stream-")
+
+    assert_same(jobs.stream_hourly_units(spark, arriving, fresh(), 1), arriving, jobs.ORDER_LINES_STREAM_HOURLY_UNITS_SQL)
+    assert_same(jobs.stream_courier_success(spark, arriving, fresh(), 1), arriving,
+                jobs.DELIVERIES_STREAM_COURIER_SUCCESS_SQL)
+    plans = load(spark, arriving, "plans")
+    current, churns = jobs.stream_current_plan(spark, arriving, plans, fresh(), 1)
+    assert_same(current, arriving, jobs.SUBSCRIPTIONS_STREAM_CURRENT_PLAN_SQL)
+    churn_ids = [r.plan_id for r in plans.where(F.col("plan_name") == "churn").collect()]
+    expected = load(spark, arriving, "subscriptions").where(F.col("plan_id").isin(churn_ids)).distinct().count()
+    assert churns.count() == expected
+    assert_same(jobs.upsert_current_plans(spark, arriving, plans, fresh(), 1), arriving, jobs.CURRENT_PLAN_UPSERT_SQL)
+    assert_same(jobs.upsert_staged_deliveries(spark, arriving, fresh(), 1), arriving, jobs.DELIVERIES_UPSERT_SQL)
