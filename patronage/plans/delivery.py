@@ -64,9 +64,12 @@ def orders_placed(lines: DataFrame) -> DataFrame:
 
 
 def deliveries_per_courier(deliveries: DataFrame) -> DataFrame:
-    """Delivered orders per courier; 0 for couriers with only cancellations."""
-    delivered = F.count_distinct(F.when(F.col("delivered"), F.col("order_id")))
-    return deliveries.groupBy("courier_id").agg(delivered.alias("delivered"))
+    """Delivered orders per courier; 0 for couriers with only cancellations.
+
+    Staged deliveries hold one row per order, so plain counts are order
+    counts and the aggregate combines map-side in one shuffle.
+    """
+    return deliveries.groupBy("courier_id").agg(F.count_if(F.col("delivered")).alias("delivered"))
 
 
 def delivered_units_by_dish(lines: DataFrame, deliveries: DataFrame, dish_names: DataFrame) -> DataFrame:
@@ -201,8 +204,7 @@ def delivery_speeds(deliveries: DataFrame) -> DataFrame:
 def courier_success_rate(deliveries: DataFrame) -> DataFrame:
     """Assigned and delivered orders per courier, with the truncated whole success percentage."""
     stats = deliveries.groupBy("courier_id").agg(
-        F.count_distinct("order_id").alias("assigned"),
-        F.count_distinct(F.when(F.col("delivered"), F.col("order_id"))).alias("delivered"),
+        F.count("*").alias("assigned"), F.count_if(F.col("delivered")).alias("delivered")
     )
     return stats.withColumn("success_pct", truncated_percent("delivered", "assigned"))
 
@@ -348,8 +350,8 @@ def courier_scorecard(deliveries: DataFrame, lines: DataFrame, couriers: DataFra
     with_speed = delivered & F.col("distance").isNotNull() & F.col("duration").isNotNull() & (F.col("duration") != 0)
     speed = (_exact_distance() * F.lit(60)) / F.col("duration").cast("decimal(10,0)")
     stats = deliveries.groupBy("courier_id").agg(
-        F.count_distinct("order_id").alias("assigned"),
-        F.count_distinct(F.when(delivered, F.col("order_id"))).alias("delivered"),
+        F.count("*").alias("assigned"),
+        F.count_if(delivered).alias("delivered"),
         F.avg(F.when(with_speed, speed)).alias("mean_speed"),
         F.sum(F.when(delivered, _exact_distance())).alias("km"),
     )
