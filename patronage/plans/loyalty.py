@@ -122,14 +122,30 @@ SELECT customer_id, product_id, product_name || ' (' || CAST(n AS VARCHAR) || '
 """
 
 
-def _member_rows(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    return priced(purchases, menu).join(distinct_members(members), "customer_id", "inner")
+def _member_cells(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Members' priced purchases counted per customer, day and product (``units``), with the join date.
+
+    Counting before the joins (map-side) turns a customer with a huge share
+    of the rows into at most one row per day and product, so neither join
+    nor the per-customer steps after it see the raw rows.
+    """
+    cells = purchases.groupBy("customer_id", "order_date", "product_id").agg(F.count("*").alias("units"))
+    named = cells.join(menu.select("product_id", "product_name", "price"), "product_id", "inner")
+    return named.join(distinct_members(members), "customer_id", "inner")
+
+
+def _as_rows(cells: DataFrame) -> DataFrame:
+    """One output row per unit of each (customer, day, product) cell, so repeated purchases stay repeated."""
+    return cells.select(
+        "customer_id", "order_date", F.explode(F.array_repeat(F.col("product_name"), F.col("units").cast("int")))
+        .alias("product_name"),
+    )
 
 
 def first_purchase_as_member(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every priced row on each member's first day on or after joining (the join day counts)."""
-    rows = _member_rows(purchases, menu, members).where(F.col("order_date") >= F.col("join_date"))
-    return rows_on_extreme(rows, ["customer_id"], "order_date", "min").select("customer_id", "order_date", "product_name")
+    cells = _member_cells(purchases, menu, members).where(F.col("order_date") >= F.col("join_date"))
+    return _as_rows(rows_on_extreme(cells, ["customer_id"], "order_date", "min"))
 
 
 FIRST_PURCHASE_AS_MEMBER_SQL = """
@@ -143,8 +159,8 @@ SELECT p.customer_id, p.order_date, p.product_name FROM p JOIN f ON p.customer_i
 
 def last_purchase_before_joining(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every priced row on each member's last day strictly before joining."""
-    rows = _member_rows(purchases, menu, members).where(F.col("order_date") < F.col("join_date"))
-    return rows_on_extreme(rows, ["customer_id"], "order_date", "max").select("customer_id", "order_date", "product_name")
+    cells = _member_cells(purchases, menu, members).where(F.col("order_date") < F.col("join_date"))
+    return _as_rows(rows_on_extreme(cells, ["customer_id"], "order_date", "max"))
 
 
 LAST_PURCHASE_BEFORE_JOINING_SQL = """
@@ -158,9 +174,10 @@ SELECT p.customer_id, p.order_date, p.product_name FROM p JOIN f ON p.customer_i
 
 def spend_before_joining(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Units and spend of each member before joining; members with none are absent."""
-    rows = _member_rows(purchases, menu, members).where(F.col("order_date") < F.col("join_date"))
-    return rows.groupBy("customer_id").agg(
-        F.count("*").alias("items"), F.sum("price").cast("bigint").alias("total_spent")
+    cells = _member_cells(purchases, menu, members).where(F.col("order_date") < F.col("join_date"))
+    return cells.groupBy("customer_id").agg(
+        F.sum("units").cast("bigint").alias("items"),
+        F.sum(F.col("units") * F.col("price")).cast("bigint").alias("total_spent"),
     )
 
 
@@ -213,17 +230,17 @@ def welcome_points(
     to bonus products; it never stacks.  Purchases before joining still earn.
     ``year=None`` counts that month of every year.
     """
-    rows = _member_rows(purchases, menu, members)
     if year is None:
-        rows = rows.where(F.month("order_date") == month)
+        in_month = purchases.where(F.month("order_date") == month)
     else:
         first = dt.date(year, month, 1)
         after = dt.date(year + (month == 12), month % 12 + 1, 1)
-        rows = rows.where((F.col("order_date") >= F.lit(first)) & (F.col("order_date") < F.lit(after)))
+        in_month = purchases.where((F.col("order_date") >= F.lit(first)) & (F.col("order_date") < F.lit(after)))
+    cells = _member_cells(in_month, menu, members)
     in_promo = F.col("order_date").between(F.col("join_date"), F.date_add("join_date", promo_days - 1))
     doubled = in_promo | F.col("product_name").isin(*bonus_products)
-    return rows.groupBy("customer_id").agg(
-        F.sum(_points(F.col("price"), doubled, rate, multiplier)).cast("bigint").alias("points")
+    return cells.groupBy("customer_id").agg(
+        F.sum(F.col("units") * _points(F.col("price"), doubled, rate, multiplier)).cast("bigint").alias("points")
     )
 
 
