@@ -328,6 +328,12 @@ def dish_pair_cooccurrence(lines: DataFrame, dish_names: DataFrame) -> DataFrame
     return rows.groupBy("dish_a", "dish_b").agg(F.count("*").alias("orders"))
 
 
+def courier_hourly_load(deliveries: DataFrame) -> DataFrame:
+    """Delivered orders per courier and hour of day of pickup, for shift planning; no pickup time, no row."""
+    rows = deliveries.where(F.col("delivered") & F.col("pickup_time").isNotNull())
+    return rows.groupBy("courier_id", F.hour("pickup_time").alias("pickup_hour")).agg(F.count("*").alias("delivered"))
+
+
 def customer_order_summary(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per customer: orders, lines, delivered orders, first and last order time."""
     per_order = lines.groupBy("customer_id", "order_id").agg(
@@ -538,6 +544,11 @@ SELECT a.dish_id AS dish_a, b.dish_id AS dish_b, COUNT(*) AS orders
 FROM k a JOIN k b ON a.order_id = b.order_id AND a.dish_id < b.dish_id GROUP BY 1, 2
 """
 
+COURIER_HOURLY_LOAD_SQL = _W + """
+SELECT courier_id, CAST(hour(pickup_time) AS INTEGER) AS pickup_hour, COUNT(*) AS delivered
+FROM staged_deliveries WHERE cancellation IS NULL AND pickup_time IS NOT NULL GROUP BY 1, 2
+"""
+
 CUSTOMER_ORDER_SUMMARY_SQL = _W + """
 SELECT customer_id, COUNT(DISTINCT order_id) AS orders, COUNT(*) AS units,
   COUNT(DISTINCT CASE WHEN order_id IN (SELECT order_id FROM delivered) THEN order_id END) AS delivered_orders,
@@ -672,6 +683,10 @@ def run_dish_pair_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     return dish_pair_cooccurrence(load(spark, root, "order_lines"), load(spark, root, "dish_names"))
 
 
+def run_courier_hourly_load(spark: SparkSession, root: str) -> DataFrame:
+    return courier_hourly_load(staged_deliveries(load(spark, root, "deliveries")))
+
+
 def run_customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
     return customer_order_summary(*_lines_and_deliveries(spark, root))
 

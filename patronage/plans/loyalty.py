@@ -254,6 +254,51 @@ WHERE month(s.order_date) = 1 GROUP BY s.customer_id
 """
 
 
+def member_spend_uplift(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Per member: visit days and spend per visit day before joining and from the join day on.
+
+    Measures whether joining the programme changes how much a customer spends
+    on a day they visit.  A side with no visit days has NULL spend per day.
+    Members with no priced purchase are absent.
+    """
+    cells = _member_cells(purchases, menu, members)
+    before = F.col("order_date") < F.col("join_date")
+    per = cells.groupBy("customer_id").agg(
+        F.count_distinct(F.when(before, F.col("order_date"))).alias("days_before"),
+        F.sum(F.when(before, F.col("units") * F.col("price"))).alias("spend_before"),
+        F.count_distinct(F.when(~before, F.col("order_date"))).alias("days_after"),
+        F.sum(F.when(~before, F.col("units") * F.col("price"))).alias("spend_after"),
+    )
+
+    def per_day(spend: str, days: str):
+        return F.when(F.col(days) > 0, F.col(spend).cast("double") / F.col(days))
+
+    return per.select(
+        "customer_id",
+        "days_before",
+        per_day("spend_before", "days_before").alias("spend_per_day_before"),
+        "days_after",
+        per_day("spend_after", "days_after").alias("spend_per_day_after"),
+    )
+
+
+MEMBER_SPEND_UPLIFT_SQL = """
+WITH mb AS (SELECT DISTINCT customer_id, join_date FROM members),
+p AS (SELECT s.customer_id, s.order_date, m.price, s.order_date < mb.join_date AS before
+      FROM purchases s JOIN menu m USING (product_id) JOIN mb ON s.customer_id = mb.customer_id),
+a AS (SELECT customer_id,
+        COUNT(DISTINCT CASE WHEN before THEN order_date END) AS days_before,
+        SUM(CASE WHEN before THEN price END) AS spend_before,
+        COUNT(DISTINCT CASE WHEN NOT before THEN order_date END) AS days_after,
+        SUM(CASE WHEN NOT before THEN price END) AS spend_after
+      FROM p GROUP BY customer_id)
+SELECT customer_id,
+  days_before, CASE WHEN days_before > 0 THEN CAST(spend_before AS DOUBLE) / days_before END AS spend_per_day_before,
+  days_after, CASE WHEN days_after > 0 THEN CAST(spend_after AS DOUBLE) / days_after END AS spend_per_day_after
+FROM a
+"""
+
+
 def purchases_with_membership(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every priced row flagged 'Y' from the customer's join date on, else 'N' (non-members always 'N')."""
     rows = priced(purchases, menu).join(distinct_members(members), "customer_id", "left")
@@ -457,6 +502,10 @@ def run_welcome_points(spark: SparkSession, root: str) -> DataFrame:
     return welcome_points(*load_many(spark, root, "purchases", "menu", "members"))
 
 
+def run_member_spend_uplift(spark: SparkSession, root: str) -> DataFrame:
+    return member_spend_uplift(*load_many(spark, root, "purchases", "menu", "members"))
+
+
 def run_purchases_with_membership(spark: SparkSession, root: str) -> DataFrame:
     return purchases_with_membership(*load_many(spark, root, "purchases", "menu", "members"))
 
