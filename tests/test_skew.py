@@ -1,9 +1,11 @@
-"""Results stay exact when one key holds a third of a table's rows.
+"""Results stay exact when one key holds a third of a table's rows, and whatever the row order.
 
 The odd tables are copied with one customer's purchases and order lines, one
 courier's deliveries and one customer's plan changes repeated until that key
 holds about a third of its table.  Repeats are exact copies, as the tables
-allow.  Every job with a DuckDB statement must still match it.
+allow.  Every job with a DuckDB statement must still match it.  The same
+jobs must also return the same rows when the tables' rows are shuffled
+across several files.
 """
 
 from __future__ import annotations
@@ -52,3 +54,20 @@ def test_one_key_holds_a_third(spark, skewed):
 @pytest.mark.parametrize("run, sql", PAIRS)
 def test_skewed_tables(spark, skewed, run, sql):
     assert_same(run(spark, skewed), skewed, sql)
+
+
+@pytest.fixture(scope="module")
+def reshuffled(spark, odd):
+    """The odd tables with rows in a random order over several files."""
+    root = tempfile.mkdtemp(prefix="reshuffled-")
+    for name in SCHEMAS:
+        load(spark, odd, name).orderBy(F.rand(17)).repartition(5).write.parquet(os.path.join(root, f"{name}.parquet"))
+    return root
+
+
+@pytest.mark.parametrize("run, sql", PAIRS)
+def test_results_do_not_depend_on_row_order(spark, odd, reshuffled, run, sql):
+    def rows(root):
+        return sorted(tuple(str(v) for v in r) for r in run(spark, root).collect())
+
+    assert rows(reshuffled) == rows(odd)
