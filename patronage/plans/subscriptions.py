@@ -298,6 +298,54 @@ def trial_cohort_outcomes(
     )
 
 
+# Paid plans whose name holds this word bill once every twelve months; other paid plans bill monthly.
+ANNUAL_WORD = "annual"
+
+
+def subscription_payments(
+    subscriptions: DataFrame, plans: DataFrame, until: dt.date = dt.date(2021, 12, 31)
+) -> DataFrame:
+    """One row per charge: customer, plan, payment date and amount.
+
+    A paid plan charges its price on its start day and again every billing
+    period (12 months for annual plans, else one month) while it lasts:
+    strictly before the customer's next change, or up to ``until`` for the
+    plan still held.  Period dates keep the start's day of month, clamped to
+    short months.  Plans with no price or price 0 charge nothing.  Each
+    interval expands to its own billing dates, so a customer contributes at
+    most one row per month of history.
+    """
+    prices = plans.select("plan_id", "price")
+    iv = plan_intervals(subscriptions, plans).join(prices, "plan_id", "inner").where(F.col("price") > 0)
+    step = F.when(F.col("plan_name").contains(ANNUAL_WORD), F.lit(12)).otherwise(F.lit(1))
+    last = F.least(F.coalesce(F.date_sub("end_date", 1), F.lit(until)), F.lit(until))
+    periods = (F.floor(F.months_between(last, "start_date") / step) + 1).cast("int")
+    bounded = iv.select("customer_id", "plan_id", "plan_name", "price", "start_date", step.alias("step"),
+                        last.alias("last"), periods.alias("periods")).where(F.col("last") >= F.col("start_date"))
+    charges = bounded.select(
+        "customer_id", "plan_id", "plan_name", "price", "start_date", "step", "last",
+        F.explode(F.sequence(F.lit(0), F.col("periods"))).alias("k"),
+    )
+    dated = charges.select(
+        "customer_id", "plan_id", "plan_name", "last",
+        F.add_months("start_date", F.col("k") * F.col("step")).alias("payment_date"),
+        F.col("price").alias("amount"),
+    )
+    return dated.where(F.col("payment_date") <= F.col("last")).drop("last")
+
+
+def monthly_subscription_revenue(
+    subscriptions: DataFrame, plans: DataFrame, until: dt.date = dt.date(2021, 12, 31)
+) -> DataFrame:
+    """Charges, paying customers and revenue per calendar month (first day of the month)."""
+    pays = subscription_payments(subscriptions, plans, until)
+    return pays.groupBy(month_start("payment_date").alias("month")).agg(
+        F.count("*").alias("payments"),
+        F.count_distinct("customer_id").alias("paying_customers"),
+        F.sum("amount").cast("decimal(18,2)").alias("revenue"),
+    )
+
+
 def customer_lifetime_plan_paths(subscriptions: DataFrame, plans: DataFrame, separator: str = " > ") -> DataFrame:
     """How many customers followed each full sequence of plan names.
 
@@ -474,6 +522,19 @@ SELECT CAST(date_trunc('month', start_date) AS DATE) AS trial_month, COUNT(*) AS
 FROM nn WHERE plan_name = 'trial' GROUP BY 1
 """
 
+MONTHLY_SUBSCRIPTION_REVENUE_SQL = _NEXT + """,
+iv AS (SELECT nn.customer_id, nn.start_date, p.price,
+         CASE WHEN contains(nn.plan_name, 'annual') THEN 12 ELSE 1 END AS step,
+         least(coalesce(nn.next_start_date - INTERVAL 1 DAY, DATE '2021-12-31'), DATE '2021-12-31')::DATE AS last
+       FROM nn JOIN plans p USING (plan_id) WHERE p.price > 0),
+pay AS (SELECT customer_id, price, (start_date + to_months(CAST(k * step AS INTEGER)))::DATE AS payment_date, last
+        FROM iv, LATERAL (SELECT unnest(generate_series(0, date_diff('month', start_date, last) + 1)) AS k)
+        WHERE last >= start_date)
+SELECT date_trunc('month', payment_date)::DATE AS month, COUNT(*) AS payments,
+  COUNT(DISTINCT customer_id) AS paying_customers, CAST(SUM(price) AS DECIMAL(18,2)) AS revenue
+FROM pay WHERE payment_date <= last GROUP BY 1
+"""
+
 CUSTOMER_LIFETIME_PLAN_PATHS_SQL = _NEXT + """,
 pa AS (SELECT customer_id, string_agg(plan_name, ' > ' ORDER BY start_date, plan_id) AS path FROM nn GROUP BY 1)
 SELECT path, COUNT(*) AS customers FROM pa GROUP BY 1
@@ -552,5 +613,9 @@ def run_customer_lifetime_plan_paths(spark: SparkSession, root: str) -> DataFram
     return customer_lifetime_plan_paths(*_subs(spark, root))
 
 
+def run_monthly_subscription_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_subscription_revenue(*_subs(spark, root))
+
+
 def run_plan_transition_steady_state(spark: SparkSession, root: str) -> DataFrame:
     return plan_transition_steady_state(*_subs(spark, root))

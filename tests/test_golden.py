@@ -197,3 +197,19 @@ def test_delivered_units_and_customisation(kitchen):
     assert _rows(delivery.largest_delivered_order(lines, deliveries)) == [(3,)]
     assert _rows(delivery.units_ordered(lines)) == [(5,)]
     assert _rows(delivery.orders_placed(lines)) == [(3,)]
+
+
+def test_payments_follow_billing_periods(history):
+    subs, plans = history
+    pays = subscriptions.subscription_payments(subs, plans)
+    one = sorted((r.payment_date, r.amount) for r in pays.where("customer_id = 1").collect())
+    assert one == [(D(2020, 1, 8), Decimal("9.90")), (D(2020, 2, 8), Decimal("9.90")),
+                   (D(2020, 3, 1), Decimal("199.00")), (D(2021, 3, 1), Decimal("199.00"))]
+    three = sorted(r.payment_date for r in pays.where("customer_id = 3").collect())
+    assert three[:4] == [D(2020, 12, 31), D(2021, 1, 31), D(2021, 2, 28), D(2021, 3, 31)]
+    assert len(three) == 13 and three[-1] == D(2021, 12, 31)
+    assert pays.where("customer_id IN (2, 6, 7)").count() == 0
+    months = {r.month: r for r in subscriptions.monthly_subscription_revenue(subs, plans).collect()}
+    assert months[D(2021, 3, 1)].payments == 3
+    # March 2021: customer 1's second annual charge, customer 3's pro monthly, customer 5's basic monthly.
+    assert months[D(2021, 3, 1)].revenue == Decimal("228.80")
