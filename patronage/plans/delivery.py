@@ -259,16 +259,27 @@ def _listed(label: str, names):
 
 
 def order_line_descriptions(lines: DataFrame, dish_names: DataFrame, toppings: DataFrame) -> DataFrame:
-    """'Dish - Exclude a, b - Extra c' for every line with a known dish; names in list order."""
-    lists = lines.select(F.col("exclusions").alias("ids")).union(lines.select(F.col("extras").alias("ids")))
+    """'Dish - Exclude a, b - Extra c' for every line with a known dish; names in list order.
+
+    The text depends only on a line's dish, exclusions and extras, so it is
+    built once per distinct combination (a few hundred, however many lines)
+    and then joined to the lines in a single join on the three columns.  The
+    lines are shuffled once at most, and a combination that most lines share
+    (a plain dish) is one small row on the build side, not a hot partition.
+    """
+    kinds = lines.select("dish_id", "exclusions", "extras").distinct().join(dish_names, "dish_id", "inner")
+    lists = kinds.select(F.col("exclusions").alias("ids")).union(kinds.select(F.col("extras").alias("ids")))
     names = named_lists(lists, toppings)
     ex = names.select(F.col("ids").alias("exclusions"), F.col("names").alias("ex_names"))
     extra = names.select(F.col("ids").alias("extras"), F.col("names").alias("extra_names"))
-    rows = lines.join(dish_names, "dish_id", "inner").join(ex, "exclusions", "left").join(extra, "extras", "left")
     ex_names = F.coalesce("ex_names", F.array().cast("array<string>"))
     extra_names = F.coalesce("extra_names", F.array().cast("array<string>"))
     description = F.concat(F.col("dish_name"), _listed(" - Exclude ", ex_names), _listed(" - Extra ", extra_names))
-    return rows.select("order_id", "customer_id", "order_time", description.alias("description"))
+    described = kinds.join(ex, "exclusions", "left").join(extra, "extras", "left").select(
+        "dish_id", "exclusions", "extras", description.alias("description")
+    )
+    rows = lines.join(described, ["dish_id", "exclusions", "extras"], "inner")
+    return rows.select("order_id", "customer_id", "order_time", "description")
 
 
 def topping_usage_delivered(
