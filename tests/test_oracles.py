@@ -62,3 +62,19 @@ ORDERED = [
 def test_sorted_results_keep_their_order(spark, sf_small, odd, run, sql):
     for root in (sf_small, odd):
         assert_same(run(spark, root), root, sql, check_order=True)
+
+
+CLOCK_JOBS = [p for p in PAIRS if any(word in p.id for word in (
+    "hour", "weekday", "pickup_wait", "prep_time", "speeds", "signups", "starts_by_month", "order_summary",
+    "staging", "type_deliveries", "welcome", "ledger",
+))]
+
+
+@pytest.mark.parametrize("run, sql", CLOCK_JOBS)
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd, run, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(run(spark, odd), odd, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
