@@ -2,9 +2,9 @@
 
 Everything goes under the shared folder the session names in
 ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``), so that a
-lost executor or a restarted driver finds it again.  Only when the session
-names none does the library pick a folder under the SQL warehouse and
-register it as the checkpoint folder.
+lost executor or a restarted driver finds it again.  When the session names
+none, a local-mode session gets a folder under its SQL warehouse; a cluster
+session is refused, since a folder chosen there could be machine-local.
 """
 
 from __future__ import annotations
@@ -15,10 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, registering one under the warehouse if none is set."""
+    """The session's shared checkpoint folder.
+
+    If none is set, a local-mode session registers one under its warehouse;
+    any other session raises, asking for ``spark.checkpoint.dir``.
+    """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor and the driver share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         sc.setCheckpointDir(root)
     return root.rstrip("/")
