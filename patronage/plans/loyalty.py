@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.calendar import month_start
-from patronage.operators.ranking import keep_top, label_count, rank_by_earlier_units, rows_on_extreme
+from patronage.operators.ranking import label_count, rank_by_earlier_units, rows_on_extreme
 from patronage.sources.tables import load_many
 
 # Menu items that earn the points multiplier, matched exactly on product_name.
