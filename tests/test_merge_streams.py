@@ -111,3 +111,14 @@ def test_hourly_watermark_keeps_lines_that_arrive_within_the_bound(spark, odd):
     out = tempfile.mkdtemp(prefix="hourly-")
     got = jobs.stream_hourly_units(spark, root, out, max_files_per_trigger=1, watermark=jobs.LATE_LINES)
     assert_same(got, root, jobs.ORDER_LINES_STREAM_HOURLY_UNITS_SQL)
+
+
+def test_a_merge_that_died_before_its_commit_is_redone(spark):
+    path = tempfile.mkdtemp(prefix="keyed-")
+    table = KeyedTable(spark, path, ["k"], ["v"], SCHEMA, compact_every=100)
+    table.merge(_batch(spark, BATCHES[0]), 0)
+    # A half-finished merge of batch 1: its part was written, its commit never was.
+    _batch(spark, [(9, 999, "lost")]).write.mode("overwrite").parquet(f"{path}/delta-{1:020d}")
+    assert sorted(tuple(r) for r in table.current().collect()) == [(1, 7, "c"), (2, 1, "b")]
+    assert table.merge(_batch(spark, BATCHES[1]), 1)
+    assert sorted(tuple(r) for r in table.current().collect()) == [(1, 7, "c"), (2, 3, "d"), (3, 3, "e")]
