@@ -522,14 +522,22 @@ SELECT CAST(date_trunc('month', start_date) AS DATE) AS trial_month, COUNT(*) AS
 FROM nn WHERE plan_name = 'trial' GROUP BY 1
 """
 
-MONTHLY_SUBSCRIPTION_REVENUE_SQL = _NEXT + """,
-iv AS (SELECT nn.customer_id, nn.start_date, p.price,
+_PAYMENTS = _NEXT + """,
+iv AS (SELECT nn.customer_id, nn.plan_id, nn.plan_name, nn.start_date, p.price,
          CASE WHEN contains(nn.plan_name, 'annual') THEN 12 ELSE 1 END AS step,
          least(coalesce(nn.next_start_date - INTERVAL 1 DAY, DATE '2021-12-31'), DATE '2021-12-31')::DATE AS last
        FROM nn JOIN plans p USING (plan_id) WHERE p.price > 0),
-pay AS (SELECT customer_id, price, (start_date + to_months(CAST(k * step AS INTEGER)))::DATE AS payment_date, last
+pay AS (SELECT customer_id, plan_id, plan_name, price,
+          (start_date + to_months(CAST(k * step AS INTEGER)))::DATE AS payment_date, last
         FROM iv, LATERAL (SELECT unnest(generate_series(0, date_diff('month', start_date, last) + 1)) AS k)
         WHERE last >= start_date)
+"""
+
+SUBSCRIPTION_PAYMENTS_SQL = _PAYMENTS + """
+SELECT customer_id, plan_id, plan_name, payment_date, price AS amount FROM pay WHERE payment_date <= last
+"""
+
+MONTHLY_SUBSCRIPTION_REVENUE_SQL = _PAYMENTS + """
 SELECT date_trunc('month', payment_date)::DATE AS month, COUNT(*) AS payments,
   COUNT(DISTINCT customer_id) AS paying_customers, CAST(SUM(price) AS DECIMAL(18,2)) AS revenue
 FROM pay WHERE payment_date <= last GROUP BY 1
@@ -613,6 +621,10 @@ def run_customer_lifetime_plan_paths(spark: SparkSession, root: str) -> DataFram
     return customer_lifetime_plan_paths(*_subs(spark, root))
 
 
+def run_subscription_payments(spark: SparkSession, root: str) -> DataFrame:
+    return subscription_payments(*_subs(spark, root))
+
+
 def run_monthly_subscription_revenue(spark: SparkSession, root: str) -> DataFrame:
     return monthly_subscription_revenue(*_subs(spark, root))
 
