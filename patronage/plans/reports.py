@@ -338,40 +338,40 @@ WINDOW w AS (PARTITION BY d.customer_id ORDER BY d.start_date, d.plan_id)
 
 def run_loyalty_load_validate(spark: SparkSession, root: str) -> DataFrame:
     return load_and_validate_loyalty(*load_many(spark, root, "purchases", "menu", "members"),
-                                     job_folder(spark, "loyalty_load_validate"))
+                                     job_folder(spark, "loyalty_load_validate", source=root))
 
 
 def run_loyalty_report_build(spark: SparkSession, root: str) -> DataFrame:
     return build_loyalty_report(*load_many(spark, root, "purchases", "menu", "members"),
-                                job_folder(spark, "loyalty_report_build"))
+                                job_folder(spark, "loyalty_report_build", source=root))
 
 
 def run_member_purchase_table_write(spark: SparkSession, root: str) -> DataFrame:
     return write_member_purchase_table(*load_many(spark, root, "purchases", "menu", "members"),
-                                       job_folder(spark, "member_purchase_table_write"))
+                                       job_folder(spark, "member_purchase_table_write", source=root))
 
 
 def run_delivery_staging_build(spark: SparkSession, root: str) -> DataFrame:
     _, staged = build_delivery_staging(*load_many(spark, root, "order_lines", "deliveries"),
-                                       job_folder(spark, "delivery_staging_build"))
+                                       job_folder(spark, "delivery_staging_build", source=root))
     return staged
 
 
 def run_delivery_quality_audit(spark: SparkSession, root: str) -> DataFrame:
     return write_delivery_audit(*load_many(spark, root, "order_lines", "deliveries"),
-                                job_folder(spark, "delivery_quality_audit"))
+                                job_folder(spark, "delivery_quality_audit", source=root))
 
 
 def run_delivery_report_build(spark: SparkSession, root: str) -> DataFrame:
     return build_delivery_report(*load_many(spark, root, "order_lines", "deliveries"),
-                                 job_folder(spark, "delivery_report_build"))
+                                 job_folder(spark, "delivery_report_build", source=root))
 
 
 def run_subscription_report_build(spark: SparkSession, root: str) -> DataFrame:
     return build_subscription_report(*load_many(spark, root, "subscriptions", "plans"),
-                                     job_folder(spark, "subscription_report_build"))
+                                     job_folder(spark, "subscription_report_build", source=root))
 
 
 def run_plan_interval_table_write(spark: SparkSession, root: str) -> DataFrame:
     return write_plan_intervals(*load_many(spark, root, "subscriptions", "plans"),
-                                job_folder(spark, "plan_interval_table_write"))
+                                job_folder(spark, "plan_interval_table_write", source=root))

@@ -9,6 +9,7 @@ session is refused, since a folder chosen there could be machine-local.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +31,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_folder(spark: SparkSession, name: str, fresh: bool = False) -> str:
+def job_folder(spark: SparkSession, name: str, fresh: bool = False, source: str | None = None) -> str:
     """Folder for one job's outputs.
 
-    With ``fresh`` a new run folder is made, so a stream or a merge starts from
-    nothing instead of resuming an earlier run.
+    With ``source`` (the folder the inputs came from) the outputs of the same
+    job over different inputs go to different folders, so a rerun over one
+    input replaces only its own tables.  With ``fresh`` a new run folder is
+    made, so a stream or a merge starts from nothing instead of resuming an
+    earlier run.
     """
     folder = f"{checkpoint_root(spark)}/patronage/{name}"
+    if source is not None:
+        folder += "/input-" + hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     if fresh:
         folder += f"/run-{uuid.uuid4().hex[:16]}"
     return folder
