@@ -87,6 +87,12 @@ def test_member_flags_and_ranks(shop):
     assert ("A", D(2021, 1, 1), None) in ranks and ("B", D(2021, 1, 5), 1) in ranks
 
 
+def test_member_spend_per_visit_day_before_and_after_joining(shop):
+    purchases, menu, members = shop
+    rows = _rows(loyalty.member_spend_uplift(purchases, menu, members))
+    assert rows == [("A", 1, 40.0, 2, 13.5), ("B", 1, 15.0, 1, 10.0)]
+
+
 @pytest.fixture(scope="module")
 def history(spark):
     plans = spark.createDataFrame(
