@@ -219,3 +219,8 @@ def test_payments_follow_billing_periods(history):
     assert months[D(2021, 3, 1)].payments == 3
     # March 2021: customer 1's second annual charge, customer 3's pro monthly, customer 5's basic monthly.
     assert months[D(2021, 3, 1)].revenue == Decimal("228.80")
+
+
+def test_courier_load_by_pickup_hour(kitchen):
+    _, deliveries = kitchen
+    assert _rows(delivery.courier_hourly_load(deliveries)) == [(100, 12, 1), (100, 18, 1)]
