@@ -27,7 +27,7 @@ from patronage.llm.arrow_groups import binary_rows, ragged, text_slices, whole_g
 from patronage.llm.components import connected_components
 from patronage.llm.forests import link_matrix, link_neighbours
 from patronage.llm.storage import read_table, stored
-from patronage.llm.word_hashes import mix, words_of
+from patronage.llm.word_hashes import Words, mix, words_of
 
 BANDS, BAND_ROWS = 20, 4
 BUCKETS = BANDS * BAND_ROWS
@@ -42,13 +42,12 @@ _MULTIPLIERS = np.random.default_rng(9_85).integers(1, 1 << 63, BUCKETS, dtype=n
 SKETCH = "doc_id long, text_key long, n_shingles long, set_key long, registers binary, bands array<long>"
 
 
-def shingle_sets(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(words: Words, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of every text, one after the other, and the bounds of each text's.
 
     A text with fewer than ``width`` words has its whole word sequence as its
     only shingle; a text without words has none.
     """
-    words = words_of(texts)
     counts = words.counts
     sizes = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
     bounds = np.concatenate([[0], np.cumsum(sizes)])
@@ -95,7 +94,7 @@ def estimate(left: np.ndarray, right: np.ndarray, left_size: np.ndarray, right_s
 def _sketches(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            shingles, bounds = shingle_sets(part.column("text"), width)
+            shingles, bounds = shingle_sets(words_of(part.column("text")), width)
             sizes = np.diff(bounds)
             full = sizes > 0
             keys = np.zeros(len(sizes), dtype=np.uint64)
@@ -182,7 +181,7 @@ def _true_links(percent: int):
 def _shingle_lists(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            shingles, bounds = shingle_sets(part.column("text"), width)
+            shingles, bounds = shingle_sets(words_of(part.column("text")), width)
             lists = [shingles[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
             yield pa.RecordBatch.from_arrays([part.column("set_key"), pa.array(lists, pa.binary())], ["set_key", "shingles"])
 
