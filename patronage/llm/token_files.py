@@ -118,7 +118,7 @@ def unpack(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
     """The ``count`` numbers that ``pack`` wrote."""
     lengths = LENGTHS[control].ravel()[:count]
     starts = np.cumsum(lengths, dtype=np.int64) - lengths
-    padded = np.concatenate([data, np.zeros(3, np.uint8)])
+    padded = np.concatenate([data, np.zeros(4, np.uint8)])
     window = np.lib.stride_tricks.sliding_window_view(padded, 4)
     return np.ascontiguousarray(window[starts]).view("<u4").ravel() & KEPT_BITS[lengths]
 
