@@ -178,12 +178,31 @@ def _true_links(percent: int):
     return run
 
 
-def _shingle_lists(width: int):
+def _member_bits(keys: DataFrame) -> np.ndarray:
+    """A table of bits with one set for each ``text_key``, by the key's last digits; 8 MB at most.
+
+    It spares the shuffle of texts that are in no cluster.  When keys outgrow
+    it, more texts pass for nothing, and the join that follows drops them.
+    """
+    size = 1 << min(26, max(15, (64 * keys.count()).bit_length()))
+    place = F.pmod("text_key", F.lit(size))
+    parts = keys.groupBy(F.floor(place / 32768).alias("part")).agg(F.bitmap_construct_agg(place % 32768).alias("bits"))
+    bits = np.zeros((size // 32768, 4096), dtype=np.uint8)
+    for part, data in parts.collect():
+        bits[part] = np.frombuffer(data, np.uint8)
+    return bits.ravel()
+
+
+def _shingle_lists(width: int, members: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
+            place = part.column("text_key").to_numpy() & (8 * len(members) - 1)
+            part = part.filter(pa.array((members[place >> 3] >> (place & 7) & 1).astype(bool)))
             shingles, bounds = shingle_sets(words_of(part.column("text")), width)
             lists = [shingles[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([part.column("set_key"), pa.array(lists, pa.binary())], ["set_key", "shingles"])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("text_key"), pa.array(lists, pa.binary())], ["doc_id", "text_key", "shingles"]
+            )
 
     return run
 
@@ -222,12 +241,11 @@ def _grouped(docs: DataFrame, percent: int, width: int) -> DataFrame:
     clusters = connected_components(likely).withColumnsRenamed({"node": "set_key", "component": "cluster"})
     clusters = stored(clusters.join(nodes.drop("registers", "bands"), "set_key"), "clusters")
     sized = clusters.groupBy("cluster").agg(F.ceil(F.sum(F.col("n_shingles") + 700) / CLUSTER_BLOCK).alias("blocks"))
-    placed = _in_blocks(clusters.select("set_key", "cluster").join(sized, "cluster"), "blocks")
-    members = clusters.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "set_key")
+    placed = _in_blocks(clusters.drop("n_shingles").join(sized, "cluster"), "blocks").withColumnsRenamed({"doc_id": "id", "text_key": "key"})
+    lists = rows.mapInArrow(_shingle_lists(width, _member_bits(clusters.select("text_key"))), "doc_id long, text_key long, shingles binary")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
-    sets = rows.join(members, same).select("set_key", "text").mapInArrow(_shingle_lists(width), "set_key long, shingles binary")
     links = (
-        placed.join(sets, "set_key").select("cluster", "low", "high", "set_key", "shingles")
+        lists.join(placed, same).select("cluster", "low", "high", "set_key", "shingles")
         .repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high")
         .mapInArrow(_true_links(percent), "a long, b long")
     )
