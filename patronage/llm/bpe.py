@@ -26,7 +26,7 @@ from patronage.llm.arrow_groups import text_slices
 from patronage.llm.storage import read_table
 
 #: Symbols read at a time beyond the lookahead, and words whose tokens a worker remembers.
-WINDOW, REMEMBERED = 512, 600_000
+WINDOW, REMEMBERED = 512, 150_000
 _NONE = 1 << 60
 
 
