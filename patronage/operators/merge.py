@@ -62,8 +62,10 @@ class KeyedTable:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # nothing has been committed yet
 
     def _live_parts(self) -> tuple[str | None, list[str]]:
         """The newest base part and the delta parts committed after it.

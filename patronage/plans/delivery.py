@@ -384,7 +384,8 @@ def courier_scorecard(deliveries: DataFrame, lines: DataFrame, couriers: DataFra
         done.cast("bigint").alias("delivered"),
         F.coalesce(truncated_percent(done, assigned), F.lit(0)).cast("bigint").alias("success_pct"),
         F.col("avg_wait_minutes").cast("bigint").alias("avg_wait_minutes"),
-        F.round("mean_speed", 2).cast("double").alias("avg_speed"),
+        # The quotients are cut far behind the point; the first rounding takes that error away.
+        F.round(F.round("mean_speed", 12), 2).cast("double").alias("avg_speed"),
         F.col("km").cast("double").alias("total_distance"),
     )
 

@@ -302,15 +302,14 @@ def trial_cohort_outcomes(
 ANNUAL_WORD = "annual"
 
 
-def subscription_payments(
-    subscriptions: DataFrame, plans: DataFrame, until: dt.date = dt.date(2021, 12, 31)
-) -> DataFrame:
+def subscription_payments(subscriptions: DataFrame, plans: DataFrame, until: dt.date | None = None) -> DataFrame:
     """One row per charge: customer, plan, payment date and amount.
 
     A paid plan charges its price on its start day and again every billing
     period (12 months for annual plans, else one month) while it lasts:
-    strictly before the customer's next change, or up to ``until`` for the
-    plan still held.  Period dates keep the start's day of month, clamped to
+    strictly before the customer's next change.  A plan still held is billed
+    up to the latest change in the table.  A date given as ``until`` ends all
+    billing on that day.  Period dates keep the start's day of month, clamped to
     short months.  Plans with no price or price 0 charge nothing.  Each
     interval expands to its own billing dates, so a customer contributes at
     most one row per month of history.
@@ -318,7 +317,9 @@ def subscription_payments(
     prices = plans.select("plan_id", "price")
     iv = plan_intervals(subscriptions, plans).join(prices, "plan_id", "inner").where(F.col("price") > 0)
     step = F.when(F.col("plan_name").contains(ANNUAL_WORD), F.lit(12)).otherwise(F.lit(1))
-    last = F.least(F.coalesce(F.date_sub("end_date", 1), F.lit(until)), F.lit(until))
+    newest = subscriptions.select(F.max("start_date")).scalar() if until is None else F.lit(until)
+    last = F.coalesce(F.date_sub("end_date", 1), newest)
+    last = last if until is None else F.least(last, newest)
     periods = (F.floor(F.months_between(last, "start_date") / step) + 1).cast("int")
     bounded = iv.select("customer_id", "plan_id", "plan_name", "price", "start_date", step.alias("step"),
                         last.alias("last"), periods.alias("periods")).where(F.col("last") >= F.col("start_date"))
@@ -334,9 +335,7 @@ def subscription_payments(
     return dated.where(F.col("payment_date") <= F.col("last")).drop("last")
 
 
-def monthly_subscription_revenue(
-    subscriptions: DataFrame, plans: DataFrame, until: dt.date = dt.date(2021, 12, 31)
-) -> DataFrame:
+def monthly_subscription_revenue(subscriptions: DataFrame, plans: DataFrame, until: dt.date | None = None) -> DataFrame:
     """Charges, paying customers and revenue per calendar month (first day of the month)."""
     pays = subscription_payments(subscriptions, plans, until)
     return pays.groupBy(month_start("payment_date").alias("month")).agg(
@@ -391,6 +390,8 @@ def plan_transition_steady_state(subscriptions: DataFrame, plans: DataFrame) ->
                 x = nxt
                 break
             x = nxt
+        else:
+            raise ValueError("the plan shares do not settle: customers keep moving in a cycle")
         return pd.DataFrame({"plan_id": np.array(ids, dtype="int32"), "share": x.astype("float64")})
 
     tolerance = STEADY_STATE_TOLERANCE
@@ -525,7 +526,7 @@ FROM nn WHERE plan_name = 'trial' GROUP BY 1
 _PAYMENTS = _NEXT + """,
 iv AS (SELECT nn.customer_id, nn.plan_id, nn.plan_name, nn.start_date, p.price,
          CASE WHEN contains(nn.plan_name, 'annual') THEN 12 ELSE 1 END AS step,
-         least(coalesce(nn.next_start_date - INTERVAL 1 DAY, DATE '2021-12-31'), DATE '2021-12-31')::DATE AS last
+         coalesce(nn.next_start_date - INTERVAL 1 DAY, (SELECT max(start_date) FROM subscriptions))::DATE AS last
        FROM nn JOIN plans p USING (plan_id) WHERE p.price > 0),
 pay AS (SELECT customer_id, plan_id, plan_name, price,
           (start_date + to_months(CAST(k * step AS INTEGER)))::DATE AS payment_date, last

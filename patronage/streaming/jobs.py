@@ -69,27 +69,16 @@ def stream_customer_spend(
 
 
 def stream_hourly_units(
-    spark: SparkSession, source_root: str, out_dir: str, max_files_per_trigger: int | None = None,
-    watermark: str | None = None,
+    spark: SparkSession, source_root: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Lines per clock hour of order time from order lines arriving as files.
 
-    Without ``watermark`` every hour window stays open, so a line arriving
-    weeks late still updates its own window, and the state keeps one count
-    per hour forever.  With a ``watermark`` at least as long as the latest a
-    line can arrive, windows older than that are closed and their state
-    dropped, so the state stays bounded while every line still counts.
+    Every hour stays open, so a line counts however late it arrives; the state
+    is one count for each hour.  Hours are those of the clock that wrote the
+    order time, whatever the time zone of the session.
     """
     lines = read_stream(spark, source_root, "order_lines", max_files_per_trigger)
-    if watermark:
-        # A watermark needs a zoned timestamp: the wall-clock order time is read as UTC, so its hour
-        # windows coincide with the wall-clock hours whatever the session time zone.
-        event = F.timestamp_seconds(F.unix_timestamp("order_time"))
-        lines = lines.withColumn("event_time", event).withWatermark("event_time", watermark)
-        hour = F.date_trunc("hour", "order_time").cast("timestamp_ntz").alias("window_start")
-        hourly = lines.groupBy(hour, F.window("event_time", "1 hour").alias("event_window"))
-    else:
-        hourly = lines.groupBy(F.window("order_time", "1 hour").start.alias("window_start"))
+    hourly = lines.groupBy(F.window("order_time", "1 hour").start.alias("window_start"))
     rows = hourly.agg(F.count("*").alias("units")).select("window_start", "units")
     sink = _totals_table(
         spark, f"{out_dir}/hourly", [T.StructField("window_start", T.TimestampNTZType())],
@@ -262,13 +251,9 @@ def run_purchases_stream_spend(spark: SparkSession, root: str) -> DataFrame:
     return stream_customer_spend(spark, root, load(spark, root, "menu"), out)
 
 
-# Order lines arrive at most this long after their order time.
-LATE_LINES = "20 days"
-
-
 def run_order_lines_stream_hourly_units(spark: SparkSession, root: str) -> DataFrame:
     out = job_folder(spark, "order_lines_stream_hourly_units", fresh=True)
-    return stream_hourly_units(spark, root, out, watermark=LATE_LINES)
+    return stream_hourly_units(spark, root, out)
 
 
 def run_deliveries_stream_courier_success(spark: SparkSession, root: str) -> DataFrame:

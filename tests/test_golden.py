@@ -207,7 +207,7 @@ def test_delivered_units_and_customisation(kitchen):
 
 def test_payments_follow_billing_periods(history):
     subs, plans = history
-    pays = subscriptions.subscription_payments(subs, plans)
+    pays = subscriptions.subscription_payments(subs, plans, until=D(2021, 12, 31))
     one = sorted((r.payment_date, r.amount) for r in pays.where("customer_id = 1").collect())
     assert one == [(D(2020, 1, 8), Decimal("9.90")), (D(2020, 2, 8), Decimal("9.90")),
                    (D(2020, 3, 1), Decimal("199.00")), (D(2021, 3, 1), Decimal("199.00"))]
@@ -215,7 +215,7 @@ def test_payments_follow_billing_periods(history):
     assert three[:4] == [D(2020, 12, 31), D(2021, 1, 31), D(2021, 2, 28), D(2021, 3, 31)]
     assert len(three) == 13 and three[-1] == D(2021, 12, 31)
     assert pays.where("customer_id IN (2, 6, 7)").count() == 0
-    months = {r.month: r for r in subscriptions.monthly_subscription_revenue(subs, plans).collect()}
+    months = {r.month: r for r in subscriptions.monthly_subscription_revenue(subs, plans, until=D(2021, 12, 31)).collect()}
     assert months[D(2021, 3, 1)].payments == 3
     # March 2021: customer 1's second annual charge, customer 3's pro monthly, customer 5's basic monthly.
     assert months[D(2021, 3, 1)].revenue == Decimal("228.80")
@@ -224,3 +224,14 @@ def test_payments_follow_billing_periods(history):
 def test_courier_load_by_pickup_hour(kitchen):
     _, deliveries = kitchen
     assert _rows(delivery.courier_hourly_load(deliveries)) == [(100, 12, 1), (100, 18, 1)]
+
+
+def test_payments_go_on_to_the_latest_change(spark):
+    """Closed plans are billed to their end and open ones up to the newest row, whatever the year."""
+    subs = spark.createDataFrame([(1, 1, D(2022, 1, 5)), (1, 4, D(2022, 4, 5)), (2, 1, D(2022, 3, 20)), (3, 4, D(2022, 5, 20))],
+                                 "customer_id long, plan_id int, start_date date")
+    plans = spark.createDataFrame([(1, "basic monthly", Decimal("9.90")), (4, "churn", None)], "plan_id int, plan_name string, price decimal(5,2)")
+    paid = subscriptions.subscription_payments(subs, plans).orderBy("customer_id", "payment_date")
+    assert [(r.customer_id, r.payment_date) for r in paid.collect()] == [
+        (1, D(2022, 1, 5)), (1, D(2022, 2, 5)), (1, D(2022, 3, 5)), (2, D(2022, 3, 20)), (2, D(2022, 4, 20)), (2, D(2022, 5, 20))
+    ]

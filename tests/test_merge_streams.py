@@ -98,7 +98,7 @@ def test_streams_in_several_batches_end_where_the_batch_jobs_do(spark, arriving)
     assert_same(jobs.upsert_staged_deliveries(spark, arriving, fresh(), 1), arriving, jobs.DELIVERIES_UPSERT_SQL)
 
 
-def test_hourly_watermark_keeps_lines_that_arrive_within_the_bound(spark, odd):
+def test_hourly_units_count_lines_however_late_they_arrive(spark, odd):
     """Lines arrive in order-time order, a file per week; late lines within 20 days all count."""
     root = tempfile.mkdtemp(prefix="weekly-")
     lines = load(spark, odd, "order_lines").withColumn("week", F.date_trunc("week", "order_time"))
@@ -109,7 +109,7 @@ def test_hourly_watermark_keeps_lines_that_arrive_within_the_bound(spark, odd):
                  "subscriptions", "plans"):
         load(spark, odd, name).write.parquet(os.path.join(root, f"{name}.parquet"))
     out = tempfile.mkdtemp(prefix="hourly-")
-    got = jobs.stream_hourly_units(spark, root, out, max_files_per_trigger=1, watermark=jobs.LATE_LINES)
+    got = jobs.stream_hourly_units(spark, root, out, max_files_per_trigger=1)
     assert_same(got, root, jobs.ORDER_LINES_STREAM_HOURLY_UNITS_SQL)
 
 
