@@ -249,7 +249,7 @@ def write_token_files(docs: DataFrame, path: str, folder: str) -> tuple[DataFram
 
 def read_token_files(files: DataFrame, id_of: np.ndarray, folder: str) -> DataFrame:
     """``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` of every document in the files."""
-    return files.repartition("name").mapInArrow(_read(folder, id_of), "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return files.repartition(max(1, files.count()), "name").mapInArrow(_read(folder, id_of), "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def run_token_file_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
