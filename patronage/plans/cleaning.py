@@ -53,13 +53,15 @@ def type_deliveries(cleaned: DataFrame) -> DataFrame:
 
 
 def staged_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The staged deliveries table: distinct raw rows, cleaned and typed, with a ``delivered`` flag.
+    """The staged deliveries table: one row per order, cleaned and typed, with a ``delivered`` flag.
 
     An order is delivered exactly when its cancellation is blank.  Repeated
-    raw rows are copies, so after de-duplication there is one row per order.
+    raw rows of an order are copies, so any of them will do: keeping one by
+    ``order_id`` alone lets a job read only the columns it needs, and leaves
+    the rows partitioned for the joins on ``order_id`` that follow.
     """
-    typed = type_deliveries(clean_deliveries(deliveries.distinct()))
-    return typed.withColumn("delivered", F.col("cancellation").isNull())
+    typed = type_deliveries(clean_deliveries(deliveries))
+    return typed.withColumn("delivered", F.col("cancellation").isNull()).dropDuplicates(["order_id"])
 
 
 # DuckDB statements of the same rules, shared by the delivery oracles.

@@ -38,9 +38,7 @@ def delivered_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 def named_lists(lists: DataFrame, toppings: DataFrame) -> DataFrame:
     """For each distinct id list in ``lists.ids``: the names of its known ids, in list order.
 
-    Lists repeat far more than they vary, so the explode and the lookup join
-    run once per distinct list, and the result is small enough for AQE to
-    broadcast back to the facts.  Lists with no known id are absent.
+    Meant for lists as few as there are recipes.  Lists with no known id are absent.
     """
     ids = lists.select("ids").distinct()
     at = ids.select("ids", F.posexplode("ids").alias("pos", "topping_id"))
@@ -217,14 +215,8 @@ def recipe_toppings(dish_names: DataFrame, dish_recipes: DataFrame, toppings: Da
 
 
 def _id_counts(lines: DataFrame, list_col: str) -> DataFrame:
-    """Occurrences of each id in one list column over all lines.
-
-    Lines are first counted per distinct list value; most lines share a few
-    short lists, so far fewer rows are exploded than there are lines.
-    """
-    per_list = lines.groupBy(list_col).agg(F.count("*").alias("lines"))
-    ids = per_list.select(F.explode(list_col).alias("topping_id"), "lines")
-    return ids.groupBy("topping_id").agg(F.sum("lines").cast("bigint").alias("times"))
+    """Occurrences of each id in one list column over all lines; a task sends one row per topping at most."""
+    return lines.select(F.explode(list_col).alias("topping_id")).groupBy("topping_id").agg(F.count("*").alias("times"))
 
 
 def _top_toppings(lines: DataFrame, toppings: DataFrame, list_col: str) -> DataFrame:
@@ -261,25 +253,18 @@ def _listed(label: str, names):
 def order_line_descriptions(lines: DataFrame, dish_names: DataFrame, toppings: DataFrame) -> DataFrame:
     """'Dish - Exclude a, b - Extra c' for every line with a known dish; names in list order.
 
-    The text depends only on a line's dish, exclusions and extras, so it is
-    built once per distinct combination (a few hundred, however many lines)
-    and then joined to the lines in a single join on the three columns.  The
-    lines are shuffled once at most, and a combination that most lines share
-    (a plain dish) is one small row on the build side, not a hot partition.
+    The toppings on offer become one map, in which each line looks its own
+    ids up, so the lines are never shuffled.  Unknown ids are left out.
     """
-    kinds = lines.select("dish_id", "exclusions", "extras").distinct().join(dish_names, "dish_id", "inner")
-    lists = kinds.select(F.col("exclusions").alias("ids")).union(kinds.select(F.col("extras").alias("ids")))
-    names = named_lists(lists, toppings)
-    ex = names.select(F.col("ids").alias("exclusions"), F.col("names").alias("ex_names"))
-    extra = names.select(F.col("ids").alias("extras"), F.col("names").alias("extra_names"))
-    ex_names = F.coalesce("ex_names", F.array().cast("array<string>"))
-    extra_names = F.coalesce("extra_names", F.array().cast("array<string>"))
-    description = F.concat(F.col("dish_name"), _listed(" - Exclude ", ex_names), _listed(" - Extra ", extra_names))
-    described = kinds.join(ex, "exclusions", "left").join(extra, "extras", "left").select(
-        "dish_id", "exclusions", "extras", description.alias("description")
-    )
-    rows = lines.join(described, ["dish_id", "exclusions", "extras"], "inner")
-    return rows.select("order_id", "customer_id", "order_time", "description")
+    offered = toppings.where("topping_id IS NOT NULL").dropDuplicates(["topping_id"])
+    by_id = offered.select(F.map_from_entries(F.collect_list(F.struct("topping_id", "topping_name")))).scalar()
+
+    def names(ids: str):
+        return F.filter(F.transform(ids, lambda i: F.try_element_at("by_id", i)), lambda name: name.isNotNull())
+
+    rows = lines.join(dish_names, "dish_id", "inner").withColumn("by_id", by_id)
+    description = F.concat("dish_name", _listed(" - Exclude ", names("exclusions")), _listed(" - Extra ", names("extras")))
+    return rows.select("order_id", "customer_id", "order_time", description.alias("description"))
 
 
 def topping_usage_delivered(
@@ -287,17 +272,13 @@ def topping_usage_delivered(
 ) -> DataFrame:
     """Uses of each topping in delivered lines: recipe toppings not excluded, plus every extra.
 
-    Lines are counted per (dish, exclusions, extras) first, so the explode
-    runs over distinct customisations, not over every unit.
+    Each task counts its own lines' toppings, so it sends one row per topping
+    at most.
     """
     recipes = dish_recipes.select("dish_id", F.array_distinct(id_list("toppings")).alias("recipe"))
-    per_kind = delivered_lines(lines, deliveries).groupBy("dish_id", "exclusions", "extras").agg(
-        F.count("*").alias("lines")
-    )
-    rows = per_kind.join(recipes, "dish_id", "inner")
+    rows = delivered_lines(lines, deliveries).join(recipes, "dish_id", "inner")
     used = F.concat(F.array_except("recipe", "exclusions"), F.col("extras"))
-    uses = rows.select(F.explode(used).alias("topping_id"), "lines")
-    counts = uses.groupBy("topping_id").agg(F.sum("lines").cast("bigint").alias("times_used"))
+    counts = rows.select(F.explode(used).alias("topping_id")).groupBy("topping_id").agg(F.count("*").alias("times_used"))
     return counts.join(toppings, "topping_id", "inner").select("topping_id", "topping_name", "times_used")
 
 

@@ -134,18 +134,16 @@ def _member_cells(purchases: DataFrame, menu: DataFrame, members: DataFrame) ->
     return named.join(distinct_members(members), "customer_id", "inner")
 
 
-def _as_rows(cells: DataFrame) -> DataFrame:
-    """One output row per unit of each (customer, day, product) cell, so repeated purchases stay repeated."""
-    return cells.select(
-        "customer_id", "order_date", F.explode(F.array_repeat(F.col("product_name"), F.col("units").cast("int")))
-        .alias("product_name"),
-    )
+def _priced_on(purchases: DataFrame, menu: DataFrame, days: DataFrame) -> DataFrame:
+    """Every priced row on the given customers' days; a busy customer's rows may be split over tasks."""
+    rows = priced(purchases, menu).join(days, ["customer_id", "order_date"], "left_semi")
+    return rows.select("customer_id", "order_date", "product_name")
 
 
 def first_purchase_as_member(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every priced row on each member's first day on or after joining (the join day counts)."""
     cells = _member_cells(purchases, menu, members).where(F.col("order_date") >= F.col("join_date"))
-    return _as_rows(rows_on_extreme(cells, ["customer_id"], "order_date", "min"))
+    return _priced_on(purchases, menu, cells.groupBy("customer_id").agg(F.min("order_date").alias("order_date")))
 
 
 FIRST_PURCHASE_AS_MEMBER_SQL = """
@@ -160,7 +158,7 @@ SELECT p.customer_id, p.order_date, p.product_name FROM p JOIN f ON p.customer_i
 def last_purchase_before_joining(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every priced row on each member's last day strictly before joining."""
     cells = _member_cells(purchases, menu, members).where(F.col("order_date") < F.col("join_date"))
-    return _as_rows(rows_on_extreme(cells, ["customer_id"], "order_date", "max"))
+    return _priced_on(purchases, menu, cells.groupBy("customer_id").agg(F.max("order_date").alias("order_date")))
 
 
 LAST_PURCHASE_BEFORE_JOINING_SQL = """
@@ -318,15 +316,18 @@ def member_purchase_ranks(purchases: DataFrame, menu: DataFrame, members: DataFr
     """``purchases_with_membership`` plus SQL ``RANK()`` by date of each 'Y' row within its customer.
 
     Equal dates share a rank and the next rank skips; 'N' rows get NULL.  The
-    rank comes from per-day counts of 'Y' rows, joined back on customer and
-    day, so no window ever holds a customer's raw rows.
+    ranks come from purchases counted per customer and day before any join.
+    The raw rows then meet them in a single join, which can be split where a
+    customer holds many rows; a day with a rank is a day as a member.
     """
-    rows = purchases_with_membership(purchases, menu, members)
-    cells = rows.where(F.col("member") == "Y").groupBy("customer_id", "order_date").agg(F.count("*").alias("units"))
-    ranks = rank_by_earlier_units(cells, ["customer_id"], "order_date")
-    out = rows.join(ranks, ["customer_id", "order_date"], "left")
-    ranking = F.when(F.col("member") == "Y", F.col("ranking")).cast("int")
-    return out.select("customer_id", "order_date", "product_name", "price", "member", ranking.alias("ranking"))
+    cells = _member_cells(purchases, menu, members).where(F.col("order_date") >= F.col("join_date"))
+    days = cells.groupBy("customer_id", "order_date").agg(F.sum("units").alias("units"))
+    ranks = rank_by_earlier_units(days, ["customer_id"], "order_date")
+    rows = priced(purchases, menu).join(ranks, ["customer_id", "order_date"], "left")
+    member = F.when(F.col("ranking").isNotNull(), "Y").otherwise("N")
+    return rows.select(
+        "customer_id", "order_date", "product_name", "price", member.alias("member"), F.col("ranking").cast("int").alias("ranking")
+    )
 
 
 MEMBER_PURCHASE_RANKS_SQL = """
