@@ -14,11 +14,11 @@ in each document (64-bit); control bytes; data bytes.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,17 +32,15 @@ from patronage.llm.storage import read_table, stored
 from patronage.sources.store import job_folder
 
 END_ID = 0
-#: Ids in a block, bytes after which a new file begins, and pieces of text a worker remembers.
+#: Ids in a block, bytes after which a new file begins, and words a worker remembers.
 BLOCK_IDS, FILE_BYTES, REMEMBERED = 1 << 20, 256 << 20, 500_000
 
 #: How the byte-level pre-tokenizer splits a text.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Spaces inside or at the end of a run of white space: there the text can't be cut at every space.
-_RUNS = re.compile(r"\s \s|\s $")
 
 
 class ByteEncoder:
-    """The tokenizers library, asked once for each distinct piece of text."""
+    """The tokenizers library, asked once for each distinct word."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -52,44 +50,26 @@ class ByteEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
     def _ask(self, texts: list[str]) -> Iterator[bytes]:
-        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(found.ids, dtype="<u4").tobytes()
+        found = [one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+        return (ids[4 * start : 4 * end] for start, end in pairwise(accumulate(map(len, found), initial=0)))
 
-    def _learn(self, pieces: set[str]) -> None:
-        words = {piece: SPLIT.findall(piece) for piece in pieces}
-        if len(self.words) >= REMEMBERED:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit numbers."""
+        cut = [None if any(token in text for token in self.special) else SPLIT.findall(text) for text in texts]
+        wanted = set().union(*filter(None, cut))
+        missing = wanted - self.words.keys()
+        if len(self.words) + len(missing) > REMEMBERED:
             self.words.clear()
-        new = list({word for found in words.values() for word in found} - self.words.keys())
+            missing = wanted
+        new = list(missing)
         self.words.update(zip(new, self._ask(new)))
-        if len(self.pieces) >= REMEMBERED:
-            self.pieces.clear()
+        whole = self._ask([text for text, words in zip(texts, cut) if words is None])
         get = self.words.__getitem__
-        self.pieces.update((piece, b"".join(map(get, found))) for piece, found in words.items())
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit numbers."""
-        cut: list[list[str] | None] = []
-        for text in texts:
-            if _RUNS.search(text) or any(token in text for token in self.special):
-                cut.append(None)
-            else:
-                cut.append((" " + text).replace(" ", "\0 ").split("\0")[1:] if "\0" not in text else None)
-        wanted = {piece for pieces in cut if pieces for piece in pieces}
-        # The first piece of a text has no space of its own in front.
-        wanted |= {pieces[0][1:] for pieces in cut if pieces}
-        missing = wanted - self.pieces.keys()
-        if missing:
-            if len(self.pieces) + len(missing) > REMEMBERED:
-                self.pieces.clear()
-                missing = wanted
-            self._learn(missing)
-        whole = self._ask([text for text, pieces in zip(texts, cut) if pieces is None])
-        get = self.pieces.__getitem__
-        return [next(whole) if pieces is None else get(pieces[0][1:]) + b"".join(map(get, pieces[1:])) for pieces in cut]
+        return [next(whole) if words is None else b"".join(map(get, words)) for words in cut]
 
 
 @lru_cache(maxsize=2)
