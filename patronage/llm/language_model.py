@@ -2,8 +2,8 @@
 
 Texts become subword ids.  Frequent ids and groups of ids with like neighbours
 form classes; an attention model predicts the class of each next id, and
-corpus counts give the id within its class.  The model learns from a window of every training document: tasks
-train on their own windows from common weights, and Spark averages the results
+corpus counts give the id within its class.  The model learns from windows of every training document: tasks train
+on their own windows from common weights, and Spark averages the results
 between rounds.
 """
 
@@ -21,10 +21,12 @@ from patronage.llm.arrow_groups import text_slices
 from patronage.llm.attention_model import WINDOW, Attention, windows
 from patronage.llm.bpe import tokenizer
 from patronage.llm.storage import read_table, stored
-from patronage.llm.word_hashes import words_of
+from patronage.llm.word_hashes import mix, words_of
 
-#: Classes of ids; most frequent ids with a class of their own; rounds of training and windows a task trains on in each.
-CLASSES, OWN_CLASS, ROUNDS, TASK_WINDOWS = 160, 64, 4, 8192
+#: Classes of ids and groups of classes; most frequent ids with a class of their own, and those counted as neighbours.
+CLASSES, GROUPS, OWN_CLASS, NEIGHBOURS = 1024, 32, 256, 64
+#: Of so many windows of a text one is trained on, in one of the rounds; windows a task trains on in a round.
+EVERY, ROUNDS, TASK_WINDOWS = 8, 4, 8192
 #: Words with at least this share of all tokens are kept in memory: there can be no more than its inverse of them.
 FREQUENT = 1 / (1 << 19)
 
@@ -62,43 +64,66 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
 
-def id_classes(counts: np.ndarray, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class of each id, log probability of each id in its class, and probability of each class.
+def _nearest(vectors: np.ndarray, weights: np.ndarray, groups: int) -> np.ndarray:
+    """Weighted k-means that starts from the first rows; the group of each row."""
+    if len(vectors) <= groups:
+        return np.arange(len(vectors))
+    centres = vectors[:groups].copy()
+    for _ in range(12):
+        best = (vectors @ centres.T - 0.5 * (centres**2).sum(axis=1)).argmax(axis=1)
+        order = np.argsort(best, kind="stable")
+        found, first = np.unique(best[order], return_index=True)
+        sums = np.add.reduceat(vectors[order] * weights[order, None], first, axis=0)
+        centres[found] = sums / np.add.reduceat(weights[order], first)[:, None]
+    return best
+
+
+def id_classes(counts: np.ndarray, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Class of each id, log probability of each id in its class, probability of each class, and bounds of the groups of classes.
 
     The most frequent ids are classes of their own.  The others are grouped by
     k-means over ``neighbours`` (how often each frequent id stands before and
-    after each id), which tells languages and parts of words apart.  Every
-    count gets one more, so that unseen ids have a probability too.
+    after each id), which tells languages and parts of words apart; ids that
+    never occur are the last class.  Classes with like neighbours form groups
+    in the same way.  Every count gets one more, so that unseen ids have a
+    probability too.
     """
     order = np.argsort(-counts, kind="stable")
+    seen = order[counts[order] > 0]
+    usual = neighbours.sum(axis=0) / max(1, neighbours.sum())
+    near = neighbours[seen]
+    near = np.sqrt((near + 20 * usual) / (near.sum(axis=1, keepdims=True) + 20)).astype(np.float32)
+    weights = counts[seen].astype(np.float32)
     of = np.full(len(counts), CLASSES - 1)
-    of[order[:OWN_CLASS]] = np.arange(OWN_CLASS)
-    seen = order[OWN_CLASS:][counts[order[OWN_CLASS:]] > 0]
-    groups = CLASSES - OWN_CLASS
-    if len(seen) > groups:
-        usual = neighbours.sum(axis=0) / max(1, neighbours.sum())
-        near = neighbours[seen]
-        near = np.sqrt((near + 20 * usual) / (near.sum(axis=1, keepdims=True) + 20))
-        centres = near[:groups].copy()
-        for _ in range(12):
-            best = (near @ centres.T - 0.5 * (centres**2).sum(axis=1)).argmax(axis=1)
-            for k in np.unique(best):
-                centres[k] = np.average(near[best == k], axis=0, weights=counts[seen[best == k]])
-        of[seen] = OWN_CLASS + best
+    of[seen[:OWN_CLASS]] = np.arange(min(len(seen), OWN_CLASS))
+    of[seen[OWN_CLASS:]] = OWN_CLASS + _nearest(near[OWN_CLASS:], weights[OWN_CLASS:], CLASSES - OWN_CLASS - 1)
+    used, first = np.unique(of[seen], return_index=True)
+    group = np.full(CLASSES, GROUPS - 1)
+    group[used] = _nearest(near[first], np.bincount(of[seen], weights)[used].astype(np.float32), GROUPS)
+    place = np.empty(CLASSES, dtype=np.int64)
+    place[np.argsort(group, kind="stable")] = np.arange(CLASSES)
+    of, bounds = place[of], np.concatenate([[0], np.cumsum(np.bincount(group, minlength=GROUPS))])
     smooth = counts + 1.0
     weight = np.bincount(of, smooth, minlength=CLASSES)
-    return of, np.log(smooth / weight[of]), np.maximum(weight, 1) / weight.sum()
+    return of.astype(np.uint16), np.log(smooth / weight[of]), np.maximum(weight, 1) / weight.sum(), bounds
 
 
-def _one_window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A window of each sequence, drawn by its text's hash: ids, then a mask of those to predict."""
-    for batch in batches:
-        ids, bounds = _sequences(batch)
+def _some_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every eighth window of each sequence or one at least, from a first one drawn by its row's hash.
+
+    A window's ids come before a mask of those to predict; ``deal`` spreads
+    the windows over rounds and tasks, those of equal texts too.
+    """
+    for part in text_slices(batches, "ids"):
+        ids, bounds = _sequences(part)
         sequence, places, scored = windows(bounds)
         count = np.bincount(sequence, minlength=len(bounds) - 1)
-        chosen = np.cumsum(count) - count + batch.column("text_key").to_numpy() % count
+        keys = part.column("key").to_numpy().view(np.uint64)
+        number = np.arange(len(sequence)) - np.repeat(np.cumsum(count) - count, count)
+        chosen = np.flatnonzero(number % EVERY == (keys % np.clip(count, 1, EVERY).astype(np.uint64)).astype(np.int64)[sequence])
+        deal = mix(keys[sequence[chosen]] + number[chosen].astype(np.uint64)).view(np.int64)
         rows = [a.tobytes() + b.tobytes() for a, b in zip(ids[places[chosen]], scored[chosen].astype("<u2"))]
-        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["window"])
+        yield pa.RecordBatch.from_arrays([pa.array(deal), pa.array(rows, pa.binary())], ["deal", "window"])
 
 
 def _windows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -145,16 +170,17 @@ def train(coded: DataFrame) -> tuple[Attention, np.ndarray, np.ndarray]:
     counts = np.zeros(1 << 16, dtype=np.int64)
     for row in known.select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[row.id] = row.n  # at most one row for each id there is
-    drawn = stored(known.select("text_key", "ids").mapInArrow(_one_window, "window binary"), "windows")
-    frequent = np.argsort(-counts, kind="stable")[:OWN_CLASS]
+    keyed = known.select(F.xxhash64("doc_id", "text_key").alias("key"), "ids")
+    drawn = stored(keyed.mapInArrow(_some_windows, "deal long, window binary"), "windows")
+    frequent = np.argsort(-counts, kind="stable")[:NEIGHBOURS]
     pairs = drawn.mapInArrow(_count_neighbours(frequent), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    neighbours = np.zeros((1 << 16) * 2 * OWN_CLASS, dtype=np.float32)  # its size bounds what is fetched
+    neighbours = np.zeros((1 << 16) * 2 * NEIGHBOURS, dtype=np.float32)  # its size bounds what is fetched
     neighbours[pairs.column("pair").to_numpy()] = pairs.column("n").to_numpy()
-    class_of, inside, prior = id_classes(counts, neighbours.reshape(1 << 16, -1))
-    model = Attention.new(CLASSES, prior)
-    tasks = max(1, drawn.count() // TASK_WINDOWS)
+    class_of, inside, prior, bounds = id_classes(counts, neighbours.reshape(1 << 16, -1))
+    model = Attention.new(prior, bounds)
+    tasks = max(1, drawn.count() // (ROUNDS * TASK_WINDOWS))
     for number in range(ROUNDS):
-        dealt = drawn.repartition(tasks, F.xxhash64("window", F.lit(number)))
+        dealt = drawn.where(F.pmod("deal", F.lit(ROUNDS)) == number).repartition(tasks, "deal")
         sums = dealt.mapInArrow(_train(model, class_of), "place long, weight double, n long").groupBy("place").agg((F.sum("weight") / F.sum("n")).alias("weight"))
         if found := sums.orderBy("place").collect():  # one row for each weight
             model = model.with_flat(np.array([row.weight for row in found]))
@@ -168,8 +194,8 @@ def _score(model: Attention, class_of: np.ndarray, inside: np.ndarray):
             classes = class_of[ids]
             sequence, places, scored = windows(bounds)
             total = np.add.reduceat(inside[ids], bounds[:-1]) - inside[ids[bounds[:-1]]]
-            for start in range(0, len(sequence), 256):
-                block = slice(start, start + 256)
+            for start in range(0, len(sequence), 1024):
+                block = slice(start, start + 1024)
                 own, mask = classes[places[block]], scored[block]
                 found = model.log_probability(own[:, :-1], own[:, 1:], mask)
                 total += np.bincount(np.repeat(sequence[block], mask.sum(axis=1)), found, minlength=len(total))

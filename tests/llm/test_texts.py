@@ -10,7 +10,7 @@ import random
 import numpy as np
 import pytest
 
-from patronage.llm import bpe, language_model, license_scan, mixing, quality_classifier, quality_rules, token_files, url_filter
+from patronage.llm import attention_model, bpe, language_model, license_scan, mixing, quality_classifier, quality_rules, token_files, url_filter
 from patronage.llm.attention_model import Attention, windows
 from patronage.sources.store import job_folder
 
@@ -142,12 +142,32 @@ def test_every_next_token_is_scored_once():
     assert sorted(places[:, 1:][scored].tolist()) == [p for a, b in zip(bounds, bounds[1:]) for p in range(a + 1, b)]
 
 
-def test_gradient_matches_finite_differences():
+def test_probabilities_of_all_classes_sum_to_one():
+    draw = np.random.default_rng(1)
+    model = Attention.new(np.full(9, 1 / 9), np.array([0, 2, 2, 6, 9]))
+    inputs, scored = draw.integers(0, 9, (4, 32)), np.ones((4, 32), bool)
+    found = [np.exp(model.log_probability(inputs, np.full((4, 32), k), scored)) for k in range(9)]
+    assert np.sum(found, axis=0) == pytest.approx(np.ones(128), abs=1e-5)
+    later = inputs.copy()
+    later[:, 20:] = 0  # what follows a token never changes its probability
+    same = model.log_probability(later, inputs, scored).reshape(4, 32)[:, :20]
+    assert same == pytest.approx(model.log_probability(inputs, inputs, scored).reshape(4, 32)[:, :20], abs=1e-5)
+
+
+def test_powers_follow_the_exponential_function():
+    values = np.linspace(-50, 50, 10_001, dtype=np.float32)
+    found = attention_model.powers(values.copy())
+    assert (np.diff(found) >= 0).all() and np.abs(found / np.exp(values) - 1).max() < 0.04
+    assert (attention_model.powers(np.array([-1e9, 1e9], np.float32)) > 0).all()
+
+
+def test_gradient_matches_finite_differences(monkeypatch):
+    monkeypatch.setattr(attention_model, "powers", np.exp)
     draw = np.random.default_rng(0)
-    model = Attention.new(6, np.full(6, 1 / 6))
+    model = Attention.new(np.full(6, 1 / 6), np.array([0, 2, 6]))
     inputs, targets = draw.integers(0, 6, (3, 32)), draw.integers(0, 6, (3, 32))
     scored = draw.random((3, 32)) < 0.7
-    slopes = np.concatenate([v.ravel() for v in (model.gradient(inputs, targets, scored)[n] for n in ("embed", "place", "query", "key", "value", "out", "head", "bias"))])
+    slopes = np.concatenate([v.ravel() for v in (model.gradient(inputs, targets, scored)[n] for n in attention_model.SHAPES)])
     flat = model.flat().astype(np.float64)
     for at in draw.integers(0, len(flat), 40):
         step = np.zeros(len(flat))
