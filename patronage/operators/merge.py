@@ -6,9 +6,9 @@ like a log-structured merge tree:
 * merging batch ``b`` writes only the batch's rows (one per key) as part
   ``delta-b`` and then appends ``b`` to the log, so a merge costs the size of
   the batch, not the size of the table;
-* every ``compact_every`` merges the current table is written once as part
-  ``base-b``, so a reader combines one base with at most ``compact_every``
-  deltas;
+* every ``compact_every`` merges the current table is written once as a base
+  part and a new log begins with it, so a reader combines one base with at
+  most ``compact_every`` deltas and reads no older commits;
 * reading combines the newest base and the later deltas with one aggregate
   per key (partial aggregation runs before the shuffle).
 
@@ -27,16 +27,23 @@ part folder, so readers only ever see committed parts.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("part", T.StringType()),
-])
+# One row for each commit: its part, and the first and last id of each run of batches that it adds to the table.
+_LOG_SCHEMA = "part string, batches array<struct<first: bigint, last: bigint>>"
+
+
+def id_runs(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Runs of whole numbers (first, last), with those that touch joined."""
+    joined: list[tuple[int, int]] = []
+    for first, last in sorted(runs):
+        if joined and first <= joined[-1][1] + 1:
+            joined[-1] = (joined[-1][0], max(last, joined[-1][1]))
+        else:
+            joined.append((first, last))
+    return joined
 
 
 class KeyedTable:
@@ -57,37 +64,34 @@ class KeyedTable:
         self.order = list(order)
         self.schema = schema
         self.compact_every = compact_every
-        self.log_path = f"{self.path}/_commits"
+        self.log_number = 0
 
-    def _log(self) -> DataFrame | None:
+    def _commits(self, number: int) -> list[Row]:
+        """The rows of one log, at most ``compact_every`` and a base; none if that log has not begun."""
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/_commits/{number:08d}").collect()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None  # nothing has been committed yet
+            return []
 
-    def _live_parts(self) -> tuple[str | None, list[str]]:
-        """The newest base part and the delta parts committed after it.
+    def _log(self) -> list[Row]:
+        """The rows of the newest log.
 
-        Commits are ordered by their sequence number, not by batch id, so
-        batches may arrive in any order.  The log holds one small row per
-        commit; only the rows after the newest base reach the driver, at most
-        ``compact_every`` of them.
+        Logs are numbered without gaps, so the newest is found in steps that
+        double while they meet a log and halve when they don't.
         """
-        log = self._log()
-        if log is None:
-            return None, []
-        base = log.where(F.col("kind") == "base").orderBy(F.desc("seq")).select("seq", "part").first()
-        deltas = log.where(F.col("kind") == "delta")
-        if base is not None:
-            deltas = deltas.where(F.col("seq") > base.seq)
-        parts = [r.part for r in deltas.orderBy("seq").select("part").collect()]
-        return (base.part if base else None), parts
+        step = 1
+        while step:
+            if self._commits(self.log_number + step):
+                self.log_number += step
+                step *= 2
+            else:
+                step //= 2
+        return self._commits(self.log_number)
 
     def is_committed(self, batch_id: int) -> bool:
-        log = self._log()
-        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return any(run.first <= batch_id <= run.last for row in self._log() for run in row.batches)
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         columns = [f.name for f in self.schema.fields]
@@ -98,19 +102,16 @@ class KeyedTable:
 
     def current(self) -> DataFrame:
         """The table as of the newest commit (empty before the first merge)."""
-        base, deltas = self._live_parts()
-        parts = ([base] if base else []) + deltas
+        parts = [row.part for row in self._log()]
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         rows = self.spark.read.schema(self.schema).parquet(*parts)
-        return rows if not deltas else self._reduce(rows)
+        return rows if len(parts) == 1 else self._reduce(rows)
 
-    def _commit(self, batch_id: int, kind: str, part: str) -> None:
-        """Append one log row; a table has one writer at a time, so the row count orders commits."""
-        log = self._log()
-        seq = 0 if log is None else log.count()
-        entry = self.spark.createDataFrame([(seq, int(batch_id), kind, part)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+    def _commit(self, number: int, part: str, batches: list[tuple[int, int]]) -> None:
+        """Append a row to a log; a table has one writer at a time."""
+        entry = self.spark.createDataFrame([(part, batches)], _LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits/{number:08d}")
 
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
         """Upsert ``batch`` as batch ``batch_id``; returns False when that batch was merged before."""
@@ -119,14 +120,14 @@ class KeyedTable:
         columns = [f.name for f in self.schema.fields]
         part = f"{self.path}/delta-{batch_id:020d}"
         self._reduce(batch.select(*columns)).write.mode("overwrite").parquet(part)
-        self._commit(batch_id, "delta", part)
-        _, deltas = self._live_parts()
-        if len(deltas) >= self.compact_every:
-            self.compact(batch_id)
+        self._commit(self.log_number, part, [(batch_id, batch_id)])
+        if len(self._commits(self.log_number)) > self.compact_every:
+            self.compact()
         return True
 
-    def compact(self, batch_id: int) -> None:
-        """Write the current table as one base part, so readers skip the deltas before it."""
-        part = f"{self.path}/base-{batch_id:020d}"
+    def compact(self) -> None:
+        """Write the current table as one base part and begin a new log with it."""
+        log = self._log()
+        part = f"{self.path}/base-{self.log_number + 1:08d}"
         self.current().write.mode("overwrite").parquet(part)
-        self._commit(batch_id, "base", part)
+        self._commit(self.log_number + 1, part, id_runs([(run.first, run.last) for row in log for run in row.batches]))

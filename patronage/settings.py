@@ -9,6 +9,7 @@ does not already name, so an operator's own configuration always wins.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Target bytes per shuffle partition after adaptive coalescing, and per scan split.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
@@ -40,9 +41,17 @@ def cluster_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(SCAN_SPLIT_BYTES),
         "spark.sql.session.timeZone": "UTC",
+        # Streams keep a row for each key; on local disk it may outgrow the executors' memory.
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
 
 
+def input_size(spark: SparkSession, folder: str) -> int:
+    """Bytes of all Parquet files under ``folder``, from the file listing alone."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    return files.load(folder).agg(F.sum("length")).first()[0] or 0
+
+
 def apply_unset(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
     """Set each runtime SQL setting the session does not name yet; returns the ones applied."""
     named = spark.conf.getAll

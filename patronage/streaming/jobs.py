@@ -243,34 +243,36 @@ SUBSCRIPTIONS_STREAM_CURRENT_PLAN_SQL = CURRENT_PLAN_UPSERT_SQL
 DELIVERIES_UPSERT_SQL = STAGED_DELIVERIES_SQL
 
 
-# Runners over a folder of tables: each call starts a fresh stream in its own run folder.
+# Runners over a folder of tables.  With ``state``, a folder that outlives the run, a job goes on where
+# the last run with that folder stopped; without it, it starts afresh in a run folder of its own.
 
 
-def run_purchases_stream_spend(spark: SparkSession, root: str) -> DataFrame:
-    out = job_folder(spark, "purchases_stream_spend", fresh=True)
-    return stream_customer_spend(spark, root, load(spark, root, "menu"), out)
+def run_purchases_stream_spend(spark: SparkSession, root: str, state: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    out = state or job_folder(spark, "purchases_stream_spend", fresh=True)
+    return stream_customer_spend(spark, root, load(spark, root, "menu"), out, files_per_batch)
 
 
-def run_order_lines_stream_hourly_units(spark: SparkSession, root: str) -> DataFrame:
-    out = job_folder(spark, "order_lines_stream_hourly_units", fresh=True)
-    return stream_hourly_units(spark, root, out)
+def run_order_lines_stream_hourly_units(spark: SparkSession, root: str, state: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    out = state or job_folder(spark, "order_lines_stream_hourly_units", fresh=True)
+    return stream_hourly_units(spark, root, out, files_per_batch)
 
 
-def run_deliveries_stream_courier_success(spark: SparkSession, root: str) -> DataFrame:
-    return stream_courier_success(spark, root, job_folder(spark, "deliveries_stream_courier_success", fresh=True))
+def run_deliveries_stream_courier_success(spark: SparkSession, root: str, state: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    out = state or job_folder(spark, "deliveries_stream_courier_success", fresh=True)
+    return stream_courier_success(spark, root, out, files_per_batch)
 
 
-def run_subscriptions_stream_current_plan(spark: SparkSession, root: str) -> DataFrame:
-    out = job_folder(spark, "subscriptions_stream_current_plan", fresh=True)
-    current, _ = stream_current_plan(spark, root, load(spark, root, "plans"), out)
+def run_subscriptions_stream_current_plan(spark: SparkSession, root: str, state: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    out = state or job_folder(spark, "subscriptions_stream_current_plan", fresh=True)
+    current, _ = stream_current_plan(spark, root, load(spark, root, "plans"), out, files_per_batch)
     return current
 
 
-def run_current_plan_upsert(spark: SparkSession, root: str) -> DataFrame:
-    out = job_folder(spark, "current_plan_upsert", fresh=True)
-    return upsert_current_plans(spark, root, load(spark, root, "plans"), out)
+def run_current_plan_upsert(spark: SparkSession, root: str, state: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    out = state or job_folder(spark, "current_plan_upsert", fresh=True)
+    return upsert_current_plans(spark, root, load(spark, root, "plans"), out, files_per_batch)
 
 
-def run_deliveries_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return upsert_staged_deliveries(spark, root, job_folder(spark, "deliveries_upsert", fresh=True))
-
+def run_deliveries_upsert(spark: SparkSession, root: str, state: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    out = state or job_folder(spark, "deliveries_upsert", fresh=True)
+    return upsert_staged_deliveries(spark, root, out, files_per_batch)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from patronage.__main__ import main, runners
 
 
@@ -21,3 +23,13 @@ def test_run_writes_the_result(spark, sf_small):
     written = spark.read.parquet(out)
     expected = runners()["customer_spend"](spark, sf_small)
     assert sorted(written.collect()) == sorted(expected.collect())
+
+
+def test_state_is_kept_between_runs_of_a_stream_only(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="cli-")
+    for _ in range(2):
+        assert main(["run", "current_plan_upsert", sf_small, f"{folder}/plans", "--state", f"{folder}/state"]) == 0
+    expected = runners()["current_plan_upsert"](spark, sf_small)
+    assert sorted(spark.read.parquet(f"{folder}/plans").collect()) == sorted(expected.collect())
+    with pytest.raises(SystemExit):
+        main(["run", "customer_spend", sf_small, f"{folder}/spend", "--state", f"{folder}/state"])

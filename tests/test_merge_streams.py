@@ -122,3 +122,55 @@ def test_a_merge_that_died_before_its_commit_is_redone(spark):
     assert sorted(tuple(r) for r in table.current().collect()) == [(1, 7, "c"), (2, 1, "b")]
     assert table.merge(_batch(spark, BATCHES[1]), 1)
     assert sorted(tuple(r) for r in table.current().collect()) == [(1, 7, "c"), (2, 3, "d"), (3, 3, "e")]
+
+
+def test_readers_see_a_short_log_after_many_merges(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), ["k"], ["v"], SCHEMA, compact_every=4)
+    for number in range(50):
+        assert table.merge(_batch(spark, [(number % 3, number, None)]), number)
+        assert len(table._log()) <= 5
+    again = KeyedTable(spark, table.path, ["k"], ["v"], SCHEMA, compact_every=4)
+    assert sorted(tuple(r) for r in again.current().collect()) == [(0, 48, None), (1, 49, None), (2, 47, None)]
+    assert not any(again.merge(_batch(spark, [(0, 99, None)]), number) for number in (0, 17, 49))
+
+
+def test_an_unreadable_log_is_an_error(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), ["k"], ["v"], SCHEMA)
+    table.merge(_batch(spark, BATCHES[0]), 0)
+    # A file that is no Parquet, made up to stand for a damaged commit.
+    with open(os.path.join(table.path, "_commits", "00000000", "part-damaged.parquet"), "w") as file:
+        file.write("damaged")
+    with pytest.raises(Exception, match="(?i)parquet|footer|read"):
+        table.merge(_batch(spark, BATCHES[1]), 1)
+
+
+@pytest.mark.parametrize("name, expected", [
+    ("purchases_stream_spend", jobs.PURCHASES_STREAM_SPEND_SQL),
+    ("order_lines_stream_hourly_units", jobs.ORDER_LINES_STREAM_HOURLY_UNITS_SQL),
+    ("deliveries_stream_courier_success", jobs.DELIVERIES_STREAM_COURIER_SUCCESS_SQL),
+    ("subscriptions_stream_current_plan", jobs.SUBSCRIPTIONS_STREAM_CURRENT_PLAN_SQL),
+    ("current_plan_upsert", jobs.CURRENT_PLAN_UPSERT_SQL),
+    ("deliveries_upsert", jobs.DELIVERIES_UPSERT_SQL),
+])
+def test_a_job_stopped_between_batches_goes_on_with_its_state(spark, arriving, monkeypatch, name, expected):
+    state, run = tempfile.mkdtemp(prefix="state-"), getattr(jobs, f"run_{name}")
+    merged, merge = [], KeyedTable.merge
+
+    def stop_at_the_third(table, batch, batch_id):
+        if batch_id == 2:
+            raise RuntimeError("stopped for the test")
+        merged.append(batch_id)
+        return merge(table, batch, batch_id)
+
+    monkeypatch.setattr(KeyedTable, "merge", stop_at_the_third)
+    with pytest.raises(Exception, match="stopped for the test"):
+        run(spark, arriving, state, 1)
+    assert merged == [0, 1]
+
+    def go_on(table, batch, batch_id):
+        merged.append(batch_id)
+        return merge(table, batch, batch_id)
+
+    monkeypatch.setattr(KeyedTable, "merge", go_on)
+    assert_same(run(spark, arriving, state, 1), arriving, expected)
+    assert merged == list(range(len(merged)))

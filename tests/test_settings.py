@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from patronage.settings import MAX_SHUFFLE_PARTITIONS, apply_unset, cluster_settings
+import os
+
+from patronage.settings import MAX_SHUFFLE_PARTITIONS, apply_unset, cluster_settings, input_size
 
 
 def test_shuffle_partitions_follow_the_input_within_bounds():
@@ -20,3 +22,8 @@ def test_apply_unset_keeps_session_values(spark):
     applied = apply_unset(spark, {"spark.sql.shuffle.partitions": "999"})
     assert "spark.sql.shuffle.partitions" not in applied
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_input_size_is_that_of_the_files(spark, sf_small):
+    files = [os.path.join(folder, name) for folder, _, names in os.walk(sf_small) for name in names if name.endswith(".parquet")]
+    assert input_size(spark, sf_small) == sum(map(os.path.getsize, files))
