@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions import text
@@ -150,6 +150,10 @@ def build_delivery_staging(order_lines: DataFrame, deliveries: DataFrame, out_di
 DELIVERY_STAGING_BUILD_SQL = STAGED_DELIVERIES_SQL
 
 
+#: Raw columns that the audit covers.
+AUDITED = ("deliveries.pickup_time", "deliveries.distance", "deliveries.duration", "order_lines.exclusions", "order_lines.extras")
+
+
 def _audit_status(missing, valid):
     return F.when(missing, "missing").when(valid, "valid").otherwise("invalid")
 
@@ -191,10 +195,21 @@ def delivery_quality_audit(order_lines: DataFrame, deliveries: DataFrame) -> Dat
 
 
 def write_delivery_audit(order_lines: DataFrame, deliveries: DataFrame, out_dir: str) -> DataFrame:
-    """Publish the audit counts and a quarantine of invalid values with their order id."""
-    values = audited_values(order_lines, deliveries)
+    """Publish the audit counts and a quarantine of invalid values with their order id.
+
+    The values are counted while the quarantine is written, so the raw text
+    is parsed once.
+    """
+    cells = {f"{column} {status}": (column, status) for column in AUDITED for status in ("valid", "missing", "invalid")}
+    counts = Observation()
+    values = audited_values(order_lines, deliveries).observe(counts, *[
+        F.count_if((F.col("column") == column) & (F.col("status") == status)).alias(name)
+        for name, (column, status) in cells.items()
+    ])
     publish(values.where(F.col("status") == "invalid").select("column", "order_id", "value"), f"{out_dir}/quarantine")
-    return publish(values.groupBy("column", "status").agg(F.count("*").alias("values")), f"{out_dir}/audit")
+    found = [(*cells[name], number) for name, number in counts.get.items() if number]
+    audit = order_lines.sparkSession.createDataFrame(found, "column string, status string, values bigint")
+    return publish(audit.coalesce(1), f"{out_dir}/audit")
 
 
 DELIVERY_QUALITY_AUDIT_SQL = "WITH " + STAGED_DELIVERIES_CTE + """,

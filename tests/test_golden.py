@@ -235,3 +235,36 @@ def test_payments_go_on_to_the_latest_change(spark):
     assert [(r.customer_id, r.payment_date) for r in paid.collect()] == [
         (1, D(2022, 1, 5)), (1, D(2022, 2, 5)), (1, D(2022, 3, 5)), (2, D(2022, 3, 20)), (2, D(2022, 4, 20)), (2, D(2022, 5, 20))
     ]
+
+
+def test_welcome_points_double_for_a_week_from_joining(spark, shop):
+    purchases, menu, members = shop
+    assert _rows(loyalty.welcome_points(purchases, menu, members)) == [("A", 940), ("B", 350)]
+    edges = [("A", D(2021, 1, 13), 1), ("A", D(2021, 1, 14), 1), ("A", D(2021, 2, 1), 1), ("A", D(2022, 1, 3), 1)]
+    edges = spark.createDataFrame(edges, SCHEMAS["purchases"])
+    assert _rows(loyalty.welcome_points(edges, menu, members)) == [("A", 400)]
+    assert _rows(loyalty.welcome_points(edges, menu, members, year=2021)) == [("A", 300)]
+
+
+def test_favourites_keep_ties_and_the_top_product_its_buyers(shop):
+    purchases, menu, _ = shop
+    assert _rows(loyalty.favourite_products(purchases, menu)) == [
+        ("A", 2, "noodles (3 times)"), ("B", 1, "broth (1 times)"), ("B", 2, "noodles (1 times)"), ("C", 3, "smoked broth (2 times)"),
+    ]
+    assert _rows(loyalty.top_product_buyers(purchases, menu)) == [("A", 2, "noodles", 3), ("B", 2, "noodles", 1)]
+
+
+def test_waits_speeds_and_success_count_an_order_once(kitchen):
+    lines, deliveries = kitchen
+    assert _rows(delivery.pickup_wait_by_courier(lines, deliveries)) == [(100, 12)]
+    assert _rows(delivery.prep_time_by_order_size(lines, deliveries)) == [(1, 15), (3, 10)]
+    assert _rows(delivery.delivery_speeds(deliveries)) == [(100, 10, 10.0, 30, 0.5, 20.0), (100, 11, 20.0, 40, 0.67, 30.0)]
+    assert _rows(delivery.delivery_duration_range(deliveries)) == [(10,)]
+    assert _rows(delivery.courier_success_rate(deliveries)) == [(100, 2, 2, 100), (200, 1, 0, 0)]
+
+
+def test_recipes_name_toppings_in_order_and_skip_unknown_ids(spark):
+    names = spark.createDataFrame([(1, "feast"), (2, "garden")], SCHEMAS["dish_names"])
+    recipes = spark.createDataFrame([(1, "3, 1, 9"), (2, "2")], SCHEMAS["dish_recipes"])
+    toppings = spark.createDataFrame([(1, "bacon"), (2, "onion"), (3, "cheese")], SCHEMAS["toppings"])
+    assert _rows(delivery.recipe_toppings(names, recipes, toppings)) == [(1, "feast", "cheese, bacon"), (2, "garden", "onion")]
