@@ -14,6 +14,7 @@ in each document (64-bit); control bytes; data bytes.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -37,6 +38,13 @@ BLOCK_IDS, FILE_BYTES, REMEMBERED = 1 << 20, 256 << 20, 500_000
 
 #: How the byte-level pre-tokenizer splits a text.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The same for texts of ASCII characters alone, in a third of the time.
+ASCII_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
+
+
+def split(text: str) -> list[str]:
+    """The words of a text, as the byte-level pre-tokenizer finds them."""
+    return (ASCII_SPLIT if text.isascii() else SPLIT).findall(text)
 
 
 class ByteEncoder:
@@ -51,22 +59,39 @@ class ByteEncoder:
         self.tokenizer.no_truncation()
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        #: Bytes of each id's token, which is written with a character for each.
+        self.sizes = np.ones(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def _ask(self, texts: list[str]) -> Iterator[bytes]:
         found = [one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         ids = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
         return (ids[4 * start : 4 * end] for start, end in pairwise(accumulate(map(len, found), initial=0)))
 
+    def _ask_joined(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words that are a space and letters.
+
+        Such words stay apart in a text, so the library gets fifty at once,
+        in half the time, and the ids are cut where each word's bytes end.
+        """
+        data = b"".join(self._ask(["".join(words[k : k + 50]) for k in range(0, len(words), 50)]))
+        ends = np.cumsum([len(word.encode()) for word in words])
+        cuts = np.searchsorted(np.cumsum(self.sizes[np.frombuffer(data, "<u4")]), ends) + 1
+        return (data[4 * start : 4 * end] for start, end in pairwise([0, *cuts.tolist()]))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
-        cut = [None if any(token in text for token in self.special) else SPLIT.findall(text) for text in texts]
+        cut = [None if any(token in text for token in self.special) else split(text) for text in texts]
         wanted = set().union(*filter(None, cut))
         missing = wanted - self.words.keys()
         if len(self.words) + len(missing) > REMEMBERED:
             self.words.clear()
             missing = wanted
-        new = list(missing)
-        self.words.update(zip(new, self._ask(new)))
+        plain = [word for word in missing if word[0] == " " and word[1:].isalpha()]
+        others = list(missing.difference(plain))
+        self.words.update(zip(plain, self._ask_joined(plain)))
+        self.words.update(zip(others, self._ask(others)))
         whole = self._ask([text for text, words in zip(texts, cut) if words is None])
         get = self.words.__getitem__
         return [next(whole) if words is None else b"".join(map(get, words)) for words in cut]

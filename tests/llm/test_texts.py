@@ -183,3 +183,15 @@ def test_scores_of_texts(spark):
     assert {r.n_tokens for r in found if r.doc_id >= 60} == {1}
     train = sum(r.n_tokens for r in found if not r.held_out)
     assert {r.train_tokens for r in found} == {train}
+
+
+def test_token_files_encode_as_the_library_does():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    own = token_files.ByteEncoder(path)
+    draw = np.random.default_rng(3)
+    # Made-up texts of letters, marks and spaces that are cut in unlike ways.
+    parts = list("abcXYZ019'!?,.-") + ["'s", "'ll", " ", "  ", "\n", "\t ", "\x0b", "\x1c", "\x1f", "\x85", "\xa0", "é", "ß", "Ω", "漢", "٣", "²", "🙂", "e\u0301", " the", " of"]
+    texts = ["", " ", *("".join(draw.choice(parts, draw.integers(1, 60))) for _ in range(2000))]
+    expected = [np.array(own.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert own.encode(texts) == expected
+    assert own.encode(texts[::-1]) == expected[::-1]
