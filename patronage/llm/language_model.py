@@ -2,9 +2,9 @@
 
 Texts become subword ids.  Frequent ids and groups of ids with like neighbours
 form classes; an attention model predicts the class of each next id, and
-corpus counts give the id within its class.  The model learns from windows of every training document: tasks train
-on their own windows from common weights, and Spark averages the results
-between rounds.
+corpus counts give the id within its class.  The model learns from every
+token of every training document: tasks train on their own windows from common
+weights, and Spark averages the results between rounds.
 """
 
 from __future__ import annotations
@@ -18,15 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.arrow_groups import text_slices
-from patronage.llm.attention_model import WINDOW, Attention, windows
+from patronage.llm.attention_model import OVERLAP, WINDOW, Attention, windows
 from patronage.llm.bpe import tokenizer
 from patronage.llm.storage import read_table, stored
 from patronage.llm.word_hashes import mix, words_of
 
 #: Classes of ids and groups of classes; most frequent ids with a class of their own, and those counted as neighbours.
 CLASSES, GROUPS, OWN_CLASS, NEIGHBOURS = 1024, 32, 256, 64
-#: Of so many windows of a text one is trained on, in one of the rounds; windows a task trains on in a round.
-EVERY, ROUNDS, TASK_WINDOWS = 8, 4, 8192
+#: Rounds that all windows are dealt to, and about how many a task trains on in a round.
+ROUNDS, TASK_WINDOWS = 4, 8192
 #: Words with at least this share of all tokens are kept in memory: there can be no more than its inverse of them.
 FREQUENT = 1 / (1 << 19)
 
@@ -108,42 +108,54 @@ def id_classes(counts: np.ndarray, neighbours: np.ndarray) -> tuple[np.ndarray,
     return of.astype(np.uint16), np.log(smooth / weight[of]), np.maximum(weight, 1) / weight.sum(), bounds
 
 
-def _some_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every eighth window of each sequence or one at least, from a first one drawn by its row's hash.
+def _dealt_windows(turn: int):
+    """The windows of each sequence that are dealt to one of the rounds.
 
-    A window's ids come before a mask of those to predict; ``deal`` spreads
-    the windows over rounds and tasks, those of equal texts too.
+    A window's ids come before a mask of those to predict.  ``deal`` comes from
+    the row's hash and the window's number, which spreads the windows of a long
+    text, and those of equal texts, over rounds and tasks.
     """
-    for part in text_slices(batches, "ids"):
-        ids, bounds = _sequences(part)
-        sequence, places, scored = windows(bounds)
-        count = np.bincount(sequence, minlength=len(bounds) - 1)
-        keys = part.column("key").to_numpy().view(np.uint64)
-        number = np.arange(len(sequence)) - np.repeat(np.cumsum(count) - count, count)
-        chosen = np.flatnonzero(number % EVERY == (keys % np.clip(count, 1, EVERY).astype(np.uint64)).astype(np.int64)[sequence])
-        deal = mix(keys[sequence[chosen]] + number[chosen].astype(np.uint64)).view(np.int64)
-        rows = [a.tobytes() + b.tobytes() for a, b in zip(ids[places[chosen]], scored[chosen].astype("<u2"))]
-        yield pa.RecordBatch.from_arrays([pa.array(deal), pa.array(rows, pa.binary())], ["deal", "window"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "ids"):
+            ids, bounds = _sequences(part)
+            sequence, places, scored = windows(bounds)
+            count = np.bincount(sequence, minlength=len(bounds) - 1)
+            number = np.arange(len(sequence)) - np.repeat(np.cumsum(count) - count, count)
+            deal = mix(part.column("key").to_numpy().view(np.uint64)[sequence] + number.astype(np.uint64))
+            chosen = np.flatnonzero(deal % np.uint64(ROUNDS) == turn)
+            rows = np.hstack([ids[places[chosen]].view(np.uint8), np.packbits(scored[chosen], axis=1)])
+            ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+            packed = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(rows.tobytes())])
+            yield pa.RecordBatch.from_arrays([pa.array(deal[chosen].view(np.int64)), packed], ["deal", "window"])
+
+    return run
 
 
 def _windows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    both = np.frombuffer(b"".join(batch.column("window").to_pylist()), "<u2").reshape(batch.num_rows, -1)
-    return both[:, : WINDOW + 1], both[:, WINDOW + 1 :].astype(bool)
+    both = np.frombuffer(b"".join(batch.column("window").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+    size = 2 * (WINDOW + 1)
+    return np.ascontiguousarray(both[:, :size]).view("<u2"), np.unpackbits(both[:, size:], axis=1).astype(bool)
 
 
 def _count_neighbours(frequent: np.ndarray):
     """How often each id has each frequent id before it (first half of ``side``) and after it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = np.full(1 << 16, -1)
+        size = 2 * len(frequent)
+        number, total = np.full(1 << 16, -1), np.zeros((1 << 16) * size, dtype=np.int64)
         number[frequent] = np.arange(len(frequent))
-        for batch in batches:
-            ids, scored = _windows(batch)
-            left, right = ids[:, :-1][scored].astype(np.int64), ids[:, 1:][scored].astype(np.int64)
-            size, before, after = 2 * len(frequent), number[left], number[right]
+        for part in text_slices(batches, "ids", 16 << 20):
+            ids, bounds = _sequences(part)
+            inner = np.ones(len(ids), bool)
+            inner[bounds[1:] - 1] = False  # the last id of a text has none after it
+            left, right = ids[:-1][inner[:-1]].astype(np.int64), ids[1:][inner[:-1]].astype(np.int64)
+            before, after = number[left], number[right]
             pairs = np.concatenate([(right * size + before)[before >= 0], (left * size + len(frequent) + after)[after >= 0]])
             pairs, counts = np.unique(pairs, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
+            total[pairs] += counts
+        pairs = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
 
     return run
 
@@ -170,17 +182,17 @@ def train(coded: DataFrame) -> tuple[Attention, np.ndarray, np.ndarray]:
     counts = np.zeros(1 << 16, dtype=np.int64)
     for row in known.select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[row.id] = row.n  # at most one row for each id there is
-    keyed = known.select(F.xxhash64("doc_id", "text_key").alias("key"), "ids")
-    drawn = stored(keyed.mapInArrow(_some_windows, "deal long, window binary"), "windows")
     frequent = np.argsort(-counts, kind="stable")[:NEIGHBOURS]
-    pairs = drawn.mapInArrow(_count_neighbours(frequent), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = known.select("ids").mapInArrow(_count_neighbours(frequent), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     neighbours = np.zeros((1 << 16) * 2 * NEIGHBOURS, dtype=np.float32)  # its size bounds what is fetched
     neighbours[pairs.column("pair").to_numpy()] = pairs.column("n").to_numpy()
     class_of, inside, prior, bounds = id_classes(counts, neighbours.reshape(1 << 16, -1))
     model = Attention.new(prior, bounds)
-    tasks = max(1, drawn.count() // (ROUNDS * TASK_WINDOWS))
+    keyed = known.select(F.xxhash64("doc_id", "text_key").alias("key"), "ids")
+    most = counts.sum() // (WINDOW - OVERLAP) + counts[0]  # windows there can be: full ones, and the last of each text
+    tasks = max(1, int(most) // (ROUNDS * TASK_WINDOWS))
     for number in range(ROUNDS):
-        dealt = drawn.where(F.pmod("deal", F.lit(ROUNDS)) == number).repartition(tasks, "deal")
+        dealt = keyed.mapInArrow(_dealt_windows(number), "deal long, window binary").repartition(tasks, "deal")
         sums = dealt.mapInArrow(_train(model, class_of), "place long, weight double, n long").groupBy("place").agg((F.sum("weight") / F.sum("n")).alias("weight"))
         if found := sums.orderBy("place").collect():  # one row for each weight
             model = model.with_flat(np.array([row.weight for row in found]))

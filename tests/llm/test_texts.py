@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from patronage.llm import attention_model, bpe, language_model, license_scan, mixing, quality_classifier, quality_rules, token_files, url_filter
@@ -142,6 +143,21 @@ def test_every_next_token_is_scored_once():
     assert sorted(places[:, 1:][scored].tolist()) == [p for a, b in zip(bounds, bounds[1:]) for p in range(a + 1, b)]
 
 
+def test_every_token_of_a_text_is_trained_on_once_and_counted_as_a_neighbour():
+    texts = [np.concatenate([[0], np.arange(1, size), [0]]).astype("<u2") for size in (1, 2, 30, 500, 3000)]
+    batch = pa.RecordBatch.from_pydict({"key": pa.array(range(len(texts)), pa.int64()), "ids": [ids.tobytes() for ids in texts]})
+    learnt = np.zeros(1 << 16, dtype=np.int64)
+    for turn in range(language_model.ROUNDS):
+        for dealt in language_model._dealt_windows(turn)([batch]):
+            ids, scored = language_model._windows(dealt)
+            learnt += np.bincount(ids[:, 1:][scored], minlength=1 << 16)
+    assert learnt.tolist() == np.bincount(np.concatenate([ids[1:] for ids in texts]), minlength=1 << 16).tolist()
+    (pairs,) = language_model._count_neighbours(np.array([0, 7]))([batch])
+    # Ids 1, 29, 499 and 2999 stand beside a mark, 6 and 8 beside a 7; each id has four columns.
+    found = {(pair // 4, pair % 4): n for pair, n in zip(pairs.column("pair").to_pylist(), pairs.column("n").to_pylist())}
+    assert found == {(0, 0): 1, (0, 2): 1, (1, 0): 4, (1, 2): 1, (29, 2): 1, (499, 2): 1, (2999, 2): 1, (8, 1): 3, (6, 3): 3}
+
+
 def test_probabilities_of_all_classes_sum_to_one():
     draw = np.random.default_rng(1)
     model = Attention.new(np.full(9, 1 / 9), np.array([0, 2, 2, 6, 9]))
