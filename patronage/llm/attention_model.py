@@ -1,4 +1,4 @@
-"""A small causal self-attention model over classes of subword ids, in numpy."""
+"""A small causal self-attention model over subword ids, in numpy."""
 
 from __future__ import annotations
 
@@ -27,11 +27,11 @@ def powers(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Attention:
-    """One attention layer with a residual path: predicts the class of each next token from those before it.
+    """One attention layer with a residual path: predicts each next token from those before it.
 
-    Classes lie in groups, one after the other between ``bounds``.  The model
-    predicts the group first, then the class among those of the group, so its
-    work grows with the size of a group and not with the number of classes.
+    Tokens lie in groups, one after the other between ``bounds``.  The model
+    predicts the group first, then the token among those of the group, so its
+    work grows with the size of a group and not with the number of tokens.
     """
 
     weights: dict[str, np.ndarray]
@@ -39,7 +39,7 @@ class Attention:
 
     @classmethod
     def new(cls, prior: np.ndarray, bounds: np.ndarray, seed: int = 0) -> Attention:
-        """Random weights whose first guess is the class frequencies ``prior``."""
+        """Random weights whose first guess is the token frequencies ``prior``."""
         draw = np.random.default_rng(seed)
         classes, groups = len(prior), len(bounds) - 1
         sizes = {"embed": (classes, WIDTH), "place": (WINDOW, WIDTH), **dict.fromkeys(("query", "key", "value", "out"), (WIDTH, WIDTH)),
@@ -57,7 +57,7 @@ class Attention:
         return Attention({name: part.reshape(self.weights[name].shape) for name, part in zip(SHAPES, parts)}, self.bounds)
 
     def hidden(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Vectors after attention for windows of class numbers, and what the gradient needs."""
+        """Vectors after attention for windows of tokens, and what the gradient needs."""
         w = self.weights
         x = w["embed"].take(inputs, axis=0) + w["place"]
         q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
@@ -68,7 +68,7 @@ class Attention:
         return x + mixed @ w["out"], x, q, k, v, weight, sums, mixed
 
     def choices(self, h: np.ndarray, targets: np.ndarray) -> Iterator[tuple[str, slice, slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """The choice of a group for all rows, then that of a class for each group's rows.
+        """The choice of a group for all rows, then that of a token for each group's rows.
 
         ``targets`` rise.  Yields the weights' name, the rows, the columns of
         the weights, the odds of each column, their sums and the right columns.
@@ -85,7 +85,7 @@ class Attention:
             yield "head", rows, part, *odds(h[rows] @ w["head"][:, part] + w["bias"][part]), targets[rows] - part.start
 
     def log_probability(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
-        """Natural log probability of the target class at each position that ``scored`` marks."""
+        """Natural log probability of the target token at each position that ``scored`` marks."""
         right = targets[scored]
         order = np.argsort(right, kind="stable")
         share = np.ones(len(right))
@@ -103,7 +103,7 @@ class Attention:
         right = targets[scored]
         order = np.argsort(right, kind="stable")
         ends, back = h[scored][order], np.zeros((len(right), WIDTH), np.float32)
-        slopes = {name: np.zeros_like(w[name]) for name in ("embed", "top", "top_bias", "head", "bias")}
+        slopes = {name: np.zeros(w[name].shape, np.float32) for name in ("embed", "top", "top_bias", "head", "bias")}
         for name, rows, part, shares, total, own in self.choices(ends, right[order]):
             shares /= total[:, None]
             shares[np.arange(len(own)), own] -= 1
@@ -130,19 +130,29 @@ class Attention:
         }
 
     def fit(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray, rate: float = 0.01, batch: int = 64) -> Attention:
-        """One pass of Adam over the windows; returns a new model."""
+        """One pass of Adam over the windows; returns a new model.
+
+        A step changes the vectors of its own tokens and the outputs of its
+        own groups only: all others have no slope.
+        """
         model = Attention({name: value.copy() for name, value in self.weights.items()}, self.bounds)
-        first = {name: np.zeros_like(value) for name, value in self.weights.items()}
-        second = {name: np.zeros_like(value) for name, value in self.weights.items()}
+        first = {name: np.zeros(value.shape, np.float32) for name, value in self.weights.items()}
+        second = {name: np.zeros(value.shape, np.float32) for name, value in self.weights.items()}
         for step, start in enumerate(range(0, len(inputs), batch), 1):
             part = slice(start, start + batch)
             if not scored[part].any():
                 continue
+            hit = np.zeros(len(self.bounds) - 1, bool)
+            hit[np.searchsorted(self.bounds, targets[part][scored[part]], side="right") - 1] = True
+            outputs = np.flatnonzero(np.repeat(hit, np.diff(self.bounds)))
+            own = {"embed": np.unique(inputs[part]), "head": (slice(None), outputs), "bias": outputs}
             for name, slope in model.gradient(inputs[part], targets[part], scored[part]).items():
-                first[name] += 0.1 * (slope - first[name])
-                second[name] += 0.01 * (slope**2 - second[name])
-                scale = np.sqrt(second[name] / (1 - 0.99**step)) + 1e-8
-                model.weights[name] -= np.float32(rate) * first[name] / (1 - 0.9**step) / scale
+                at = own.get(name, ...)
+                slope, mean, square = slope[at], first[name][at], second[name][at]
+                first[name][at] = mean = mean + np.float32(0.1) * (slope - mean)
+                second[name][at] = square = square + np.float32(0.01) * (slope**2 - square)
+                scale = np.sqrt(square / np.float32(1 - 0.99**step)) + np.float32(1e-8)
+                model.weights[name][at] -= np.float32(rate / (1 - 0.9**step)) * mean / scale
         return model
 
 

@@ -1,8 +1,7 @@
 """Language-model scores of documents, beside those of word frequencies.
 
-Texts become subword ids.  Frequent ids and groups of ids with like neighbours
-form classes; an attention model predicts the class of each next id, and
-corpus counts give the id within its class.  The model learns from every
+Texts become subword ids.  An attention model predicts each next id: first its
+group, of ids with like neighbours, then the id itself.  The model learns from every
 token of every training document: tasks train on their own windows from common
 weights, and Spark averages the results between rounds.
 """
@@ -23,8 +22,10 @@ from patronage.llm.bpe import tokenizer
 from patronage.llm.storage import read_table, stored
 from patronage.llm.word_hashes import mix, words_of
 
-#: Classes of ids and groups of classes; most frequent ids with a class of their own, and those counted as neighbours.
-CLASSES, GROUPS, OWN_CLASS, NEIGHBOURS = 1024, 32, 256, 64
+#: Most frequent ids, counted as neighbours of all others; most ids in a group.
+NEIGHBOURS, LARGEST = 64, 2048
+#: Weights that tasks hand over in one row.
+SLICE = 8192
 #: Rounds that all windows are dealt to, and about how many a task trains on in a round.
 ROUNDS, TASK_WINDOWS = 4, 8192
 #: Words with at least this share of all tokens are kept in memory: there can be no more than its inverse of them.
@@ -78,34 +79,28 @@ def _nearest(vectors: np.ndarray, weights: np.ndarray, groups: int) -> np.ndarra
     return best
 
 
-def id_classes(counts: np.ndarray, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Class of each id, log probability of each id in its class, probability of each class, and bounds of the groups of classes.
+def id_groups(counts: np.ndarray, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place of each id when ids lie in groups, probability of the id at each place, and bounds of the groups.
 
-    The most frequent ids are classes of their own.  The others are grouped by
-    k-means over ``neighbours`` (how often each frequent id stands before and
-    after each id), which tells languages and parts of words apart; ids that
-    never occur are the last class.  Classes with like neighbours form groups
-    in the same way.  Every count gets one more, so that unseen ids have a
-    probability too.
+    Ids are grouped by k-means over ``neighbours`` (how often each frequent id
+    stands before and after each id), which tells languages and parts of words
+    apart; about as many groups as ids in a group make the choice of an id
+    cheapest.  Ids that never occur come last.  Every count gets one more, so
+    that unseen ids have a probability too.
     """
     order = np.argsort(-counts, kind="stable")
     seen = order[counts[order] > 0]
     usual = neighbours.sum(axis=0) / max(1, neighbours.sum())
     near = neighbours[seen]
     near = np.sqrt((near + 20 * usual) / (near.sum(axis=1, keepdims=True) + 20)).astype(np.float32)
-    weights = counts[seen].astype(np.float32)
-    of = np.full(len(counts), CLASSES - 1)
-    of[seen[:OWN_CLASS]] = np.arange(min(len(seen), OWN_CLASS))
-    of[seen[OWN_CLASS:]] = OWN_CLASS + _nearest(near[OWN_CLASS:], weights[OWN_CLASS:], CLASSES - OWN_CLASS - 1)
-    used, first = np.unique(of[seen], return_index=True)
-    group = np.full(CLASSES, GROUPS - 1)
-    group[used] = _nearest(near[first], np.bincount(of[seen], weights)[used].astype(np.float32), GROUPS)
-    place = np.empty(CLASSES, dtype=np.int64)
-    place[np.argsort(group, kind="stable")] = np.arange(CLASSES)
-    of, bounds = place[of], np.concatenate([[0], np.cumsum(np.bincount(group, minlength=GROUPS))])
-    smooth = counts + 1.0
-    weight = np.bincount(of, smooth, minlength=CLASSES)
-    return of.astype(np.uint16), np.log(smooth / weight[of]), np.maximum(weight, 1) / weight.sum(), bounds
+    group = _nearest(near, counts[seen].astype(np.float32), 1 + int(len(seen) ** 0.5))
+    group = np.append(group, np.full(len(counts) - len(seen), group.max(initial=-1) + 1))
+    sizes = np.bincount(group)
+    bounds = [start + np.arange(0, size, LARGEST) for start, size in zip(np.cumsum(sizes) - sizes, sizes)]
+    ids = order[np.argsort(group, kind="stable")]
+    place = np.empty(len(ids), dtype=np.uint16)
+    place[ids] = np.arange(len(ids))
+    return place, (counts[ids] + 1) / (counts.sum() + len(counts)), np.append(np.concatenate(bounds), len(ids))
 
 
 def _dealt_windows(turn: int):
@@ -160,24 +155,48 @@ def _count_neighbours(frequent: np.ndarray):
     return run
 
 
-def _train(model: Attention, class_of: np.ndarray):
+def _train(model: Attention, place_of: np.ndarray):
+    """Slices of the weights that a task's windows have changed (others are NaN), and the number of its windows."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = 0
         own = model
         for batch in batches:
             if batch.num_rows:
                 ids, scored = _windows(batch)
-                classes = class_of[ids]
-                own, seen = own.fit(classes[:, :-1], classes[:, 1:], scored), seen + batch.num_rows
+                places = place_of[ids]
+                own, seen = own.fit(places[:, :-1], places[:, 1:], scored), seen + batch.num_rows
         if seen:
-            weights = own.flat().astype(np.float64) * seen
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights))), pa.array(weights), pa.array(np.full(len(weights), seen))], ["place", "weight", "n"])
+            weights = own.flat()
+            weights[weights == model.flat()] = np.nan
+            for number, start in enumerate(range(0, len(weights), SLICE)):
+                if not np.isnan(part := weights[start : start + SLICE]).all():
+                    yield pa.RecordBatch.from_pydict({"slice": [number], "n": [seen], "weights": [part.tobytes()]})
 
     return run
 
 
-def train(coded: DataFrame) -> tuple[Attention, np.ndarray, np.ndarray]:
-    """The model, each id's class and its log probability in the class, from all rows not held out."""
+def _mean_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of each weight over the windows of the tasks that changed it; NaN where none did."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for number, n, part in zip(*(batch.column(c).to_pylist() for c in ("slice", "n", "weights"))):
+            weights = np.frombuffer(part, np.float32).astype(np.float64)
+            known = ~np.isnan(weights)
+            total = sums.setdefault(number, np.zeros((2, len(weights))))
+            total[0, known] += n * weights[known]
+            total[1, known] += n
+    for number, (total, n) in sums.items():
+        mean = np.divide(total, n, out=np.full(len(n), np.nan), where=n > 0)
+        yield pa.RecordBatch.from_pydict({"slice": [number], "weights": [mean.astype(np.float32).tobytes()]})
+
+
+def train(coded: DataFrame) -> tuple[Attention, np.ndarray]:
+    """The model and each id's place in it, from all rows not held out.
+
+    A weight becomes the mean over the tasks that changed it, so an id that
+    few tasks meet learns as much as others.
+    """
     known = coded.where("not held_out")
     counts = np.zeros(1 << 16, dtype=np.int64)
     for row in known.select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
@@ -186,29 +205,34 @@ def train(coded: DataFrame) -> tuple[Attention, np.ndarray, np.ndarray]:
     pairs = known.select("ids").mapInArrow(_count_neighbours(frequent), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     neighbours = np.zeros((1 << 16) * 2 * NEIGHBOURS, dtype=np.float32)  # its size bounds what is fetched
     neighbours[pairs.column("pair").to_numpy()] = pairs.column("n").to_numpy()
-    class_of, inside, prior, bounds = id_classes(counts, neighbours.reshape(1 << 16, -1))
+    place_of, prior, bounds = id_groups(counts, neighbours.reshape(1 << 16, -1))
     model = Attention.new(prior, bounds)
+    unseen = place_of[counts == 0]
+    model.weights["embed"][unseen], model.weights["head"][:, unseen] = 0, 0  # nothing is known of them but that they are rare
     keyed = known.select(F.xxhash64("doc_id", "text_key").alias("key"), "ids")
     most = counts.sum() // (WINDOW - OVERLAP) + counts[0]  # windows there can be: full ones, and the last of each text
     tasks = max(1, int(most) // (ROUNDS * TASK_WINDOWS))
     for number in range(ROUNDS):
         dealt = keyed.mapInArrow(_dealt_windows(number), "deal long, window binary").repartition(tasks, "deal")
-        sums = dealt.mapInArrow(_train(model, class_of), "place long, weight double, n long").groupBy("place").agg((F.sum("weight") / F.sum("n")).alias("weight"))
-        if found := sums.orderBy("place").collect():  # one row for each weight
-            model = model.with_flat(np.array([row.weight for row in found]))
-    return model, class_of, inside
+        parts = dealt.mapInArrow(_train(model, place_of), "slice long, n long, weights binary")
+        weights = model.flat()
+        for row in parts.repartition("slice").mapInArrow(_mean_weights, "slice long, weights binary").collect():  # at most one row for each slice
+            own, mean = weights[row.slice * SLICE :][:SLICE], np.frombuffer(row.weights, np.float32)
+            np.copyto(own, mean, where=~np.isnan(mean))
+        model = model.with_flat(weights)
+    return model, place_of
 
 
-def _score(model: Attention, class_of: np.ndarray, inside: np.ndarray):
+def _score(model: Attention, place_of: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "ids"):
             ids, bounds = _sequences(part)
-            classes = class_of[ids]
+            ids = place_of[ids]
             sequence, places, scored = windows(bounds)
-            total = np.add.reduceat(inside[ids], bounds[:-1]) - inside[ids[bounds[:-1]]]
-            for start in range(0, len(sequence), 1024):
-                block = slice(start, start + 1024)
-                own, mask = classes[places[block]], scored[block]
+            total = np.zeros(part.num_rows)
+            for start in range(0, len(sequence), 512):
+                block = slice(start, start + 512)
+                own, mask = ids[places[block]], scored[block]
                 found = model.log_probability(own[:, :-1], own[:, 1:], mask)
                 total += np.bincount(np.repeat(sequence[block], mask.sum(axis=1)), found, minlength=len(total))
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "text_key", "held_out")), pa.array(total / np.log(10))], ["doc_id", "text_key", "held_out", "score"])

@@ -158,6 +158,28 @@ def test_every_token_of_a_text_is_trained_on_once_and_counted_as_a_neighbour():
     assert found == {(0, 0): 1, (0, 2): 1, (1, 0): 4, (1, 2): 1, (29, 2): 1, (499, 2): 1, (2999, 2): 1, (8, 1): 3, (6, 3): 3}
 
 
+def test_rare_ids_with_like_neighbours_are_told_apart():
+    """Made-up ids: 2000 is followed by 2002 and 2001 by 2003, all four between the same marks."""
+    draw = np.random.default_rng(4)
+    counts = np.full(1 << 16, 0)
+    counts[:3000] = np.arange(9000, 6000, -1)
+    place, prior, bounds = language_model.id_groups(counts, np.ones((1 << 16, 4), np.float32))
+    assert len(np.unique(place)) == len(place) and prior.sum() == pytest.approx(1)
+    assert bounds[-1] == len(place) and 0 < np.diff(bounds).min() and np.diff(bounds).max() <= language_model.LARGEST
+    which = draw.integers(0, 2, (4000, 11))
+    ids = place[np.stack([np.zeros_like(which), 2000 + which, 2002 + which], axis=2).reshape(4000, 33)]
+    model = Attention.new(prior, bounds).fit(ids[:, :-1], ids[:, 1:], np.ones((4000, 32), bool))
+    after = np.arange(32) % 3 == 1
+    right = model.log_probability(ids[:50, :-1], ids[:50, 1:], np.tile(after, (50, 1)))
+    assert np.exp(right).mean() > 0.9
+
+
+def test_weights_are_means_over_the_tasks_that_changed_them():
+    parts = [np.array(part, np.float32).tobytes() for part in ([1, np.nan, np.nan], [4, 5, np.nan])]
+    (found,) = language_model._mean_weights([pa.RecordBatch.from_pydict({"slice": [3, 3], "n": [2, 1], "weights": parts})])
+    assert np.frombuffer(found.column("weights")[0].as_py(), np.float32) == pytest.approx([2, 5, np.nan], nan_ok=True)
+
+
 def test_probabilities_of_all_classes_sum_to_one():
     draw = np.random.default_rng(1)
     model = Attention.new(np.full(9, 1 / 9), np.array([0, 2, 2, 6, 9]))
