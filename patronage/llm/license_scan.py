@@ -2,8 +2,8 @@
 
 The index lists where each licence word stands in each notice.  A text's
 rarest licence words (by how few texts of the corpus hold them) are looked up;
-where several agree on where a notice would begin, its words are compared in
-place and its key phrases must be there.  Common words are never looked up.
+where several agree on about where a notice would begin, its words must stand
+there in order, but for a few missing or added ones, with its key phrases.  Common words are never looked up.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ from patronage.llm.word_hashes import words_of
 
 #: ASCII characters that end a word: all but digits and letters.
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
-#: Share of a notice's words that must stand in place, and of its looked-up words that must agree on its start.
+#: Share of a notice's words that must stand in order, and of its looked-up words that must agree on its start.
 IN_PLACE, AGREE = 0.8, 0.5
+#: Words by which missing and added ones may shift the rest of a notice: this share of its length, and so many at least.
+SHIFT, LEAST_SHIFT = 0.2, 3
 #: Rarest words of each notice that are always looked up, however common in the corpus.
 ALWAYS = 3
 
@@ -35,6 +37,8 @@ class NoticeIndex:
     def __init__(self, notices: tuple[Notice, ...] = NOTICES, names: dict[str, str] = NAMES):
         self.notices = notices
         self.words = [self._hashes(notice.text) for notice in notices]
+        self.shifts = np.array([max(LEAST_SHIFT, int(SHIFT * len(words))) for words in self.words])
+        self.places = [{word: sum(1 << k for k in np.flatnonzero(words == word).tolist()) for word in words.tolist()} for words in self.words]
         self.phrases = [[self._hashes(phrase) for phrase in notice.phrases] for notice in notices]
         self.names = [(label, self._hashes(phrase)) for phrase, label in names.items()]
         self.vocabulary = np.unique(np.concatenate(self.words))
@@ -66,24 +70,36 @@ class NoticeIndex:
         return np.searchsorted(number, np.arange(len(self.vocabulary) + 1)), notice, position
 
     def starts(self, numbers: np.ndarray, text: np.ndarray, position: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(text, notice, first word) wherever enough rare words of a text agree on a notice's start."""
+        """(text, notice, first word) wherever enough rare words of a text agree on a notice's start, give or take its shift."""
         bounds, notice, place = self.postings
         looked = np.flatnonzero((numbers >= 0) & self.rare[numbers])
         first, count = bounds[numbers[looked]], np.diff(bounds)[numbers[looked]]
         at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
         votes = np.column_stack([np.repeat(text[looked], count), notice[at], np.repeat(position[looked], count) - place[at]])
         found, agreed = np.unique(votes, axis=0, return_counts=True)
+        if not len(found):
+            return iter(())
+        low, shift = found[:, 2].min(), self.shifts[found[:, 1]]
+        span = found[:, 2].max() - low + 2 * self.shifts.max() + 1  # keeps texts and notices apart
+        line, sums = (found[:, 0] * len(self.notices) + found[:, 1]) * span + found[:, 2] - low, np.append(0, np.cumsum(agreed))
+        agreed = sums[np.searchsorted(line, line + shift, side="right")] - sums[np.searchsorted(line, line - shift)]
         needed = np.maximum(1, np.ceil(AGREE * np.bincount(notice, minlength=len(self.notices))))
         return map(tuple, found[agreed >= needed[found[:, 1]]].tolist())
 
     def match(self, words: np.ndarray, notice: int, start: int) -> float:
-        """Share of the notice's words that stand in place from word ``start`` on; 0 if it isn't there."""
-        own = self.words[notice]
-        low, high = max(start, 0), min(start + len(own), len(words))
-        share = float((words[low:high] == own[low - start : high - start]).sum()) / len(own)
-        region = words[max(start - 3, 0) : high + 3]
-        whole = share >= IN_PLACE and all(len(runs(region, phrase)) for phrase in self.phrases[notice])
-        return share if whole else 0.0
+        """Share of the notice's words that stand in order from about word ``start`` on; 0 if it isn't there."""
+        size, shift = len(self.words[notice]), int(self.shifts[notice])
+        region = words[max(start - shift, 0) : max(start + size + shift, 0)]
+        if not all(len(runs(region, phrase)) for phrase in self.phrases[notice]):
+            return 0.0
+        # Longest common subsequence with a bit for each word of the notice: those in order become 0.
+        places, every = self.places[notice], (1 << size) - 1
+        left = every
+        for word in region.tolist():
+            here = left & places.get(word, 0)
+            left = ((left + here) | (left - here)) & every
+        share = 1 - left.bit_count() / size
+        return share if share >= IN_PLACE else 0.0
 
 
 def runs(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
@@ -152,7 +168,7 @@ def scan_licences(docs: DataFrame, index: NoticeIndex | None = None) -> DataFram
     a licence is named, and the first word of the first and last time);
     ``names`` and ``labels`` (sorted lists: licences named, and those with the
     notices found); ``score`` (1 if a licence is named, else the share of the
-    best notice's words in place).  A null or empty text has no words, no
+    best notice's words in order).  A null or empty text has no words, no
     labels and a score of 0.  Other columns are ignored.
     """
     index = index or NoticeIndex()

@@ -6,7 +6,10 @@ from typing import NamedTuple
 
 
 class Notice(NamedTuple):
-    """A standard wording and its mandatory phrases; words are compared without case and punctuation."""
+    """A standard wording and its mandatory phrases; words are compared without case and punctuation.
+
+    Short wordings stand without opening words that texts leave out, such as "This work is".
+    """
 
     label: str
     text: str
@@ -27,17 +30,17 @@ NOTICES = (
     Notice("bsd", """Redistribution and use in source and binary forms, with or without modification, are permitted
         provided that the following conditions are met""", ("redistribution and use in source and binary forms",)),
     Notice("apache-2.0", "Licensed under the Apache License, Version 2.0", ("apache license version 2 0",)),
-    Notice("gpl-3.0", "This work is licensed under the GNU General Public License, version 3", ("gnu general public license version 3",)),
+    Notice("gpl-3.0", "Licensed under the GNU General Public License, version 3", ("gnu general public license version 3",)),
     Notice("gpl-terms", """This program is free software: you can redistribute it and/or modify it under the terms of the
         GNU General Public License as published by the Free Software Foundation""", ("gnu general public license",)),
     Notice("lgpl-terms", """This library is free software; you can redistribute it and/or modify it under the terms of the
         GNU Lesser General Public License as published by the Free Software Foundation""", ("gnu lesser general public license",)),
-    Notice("mpl-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0""",
+    Notice("mpl-2.0", "Subject to the terms of the Mozilla Public License, v. 2.0",
            ("mozilla public license v 2 0",)),
     Notice("mit-notice", "Released under the MIT License", ("mit license",)),
     Notice("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", ("cc by nc 4 0",)),
     Notice("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0", ("cc by sa 4 0",)),
-    Notice("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    Notice("cc-by-4.0", "Licensed under a Creative Commons Attribution 4.0 International License",
            ("creative commons attribution 4 0 international license",)),
     Notice("unlicense", "This is free and unencumbered software released into the public domain", ("unencumbered software released into the public domain",)),
 )

@@ -111,6 +111,18 @@ def test_licences_are_named_and_quoted(spark):
     assert all(found[k].labels == [] and found[k].score == 0 for k in (1, 2, 4, 5))
 
 
+def test_notices_count_with_a_few_words_missing_or_added(spark):
+    isc = license_scan.NOTICES[1].text
+    texts = [
+        isc.replace("and/or", "and"), PROSE + isc.replace("this software", "this fine new software") + " " + PROSE,
+        "Licensed under a Creative Commons Attribution 4.0 International License", "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "Licensed under the GNU General Public License, version 3", "It is subject to the terms of the Mozilla Public License, v. 2.0.",
+        " ".join(reversed(isc.split())), "with or without fee " + PROSE + "permission notice appear in all copies",
+    ]
+    found = {r.doc_id: r.labels for r in license_scan.scan_licences(rows_of(spark, texts)).collect()}
+    assert [found[k] for k in range(8)] == [["isc"], ["isc"], ["cc-by-4.0"], ["cc-by-4.0"], ["gpl", "gpl-3.0"], ["mpl-2.0"], [], []]
+
+
 def test_mix_repeats_small_sources_within_the_limit(spark):
     rows = [(k, PROSE, "large" if k < 600 else "small" if k < 900 else None, 0) for k in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_block int")
