@@ -12,6 +12,7 @@ import codecs
 import json
 import os
 import re
+import sys
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterable, Iterator
@@ -19,6 +20,7 @@ from functools import cached_property, lru_cache
 
 import pyarrow as pa
 import regex
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,6 +153,9 @@ class Tokenizer:
             step["pattern"]["Regex"] for step in described["pre_tokenizer"]["pretokenizers"] if step["type"] == "Split"
         ))
         self.texts = {number: token for token, number in [*vocabulary.items(), *special.items()]}
+        self.library = tokenizers.Tokenizer.from_file(path)
+        self.library.no_padding()
+        self.library.no_truncation()
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
@@ -171,6 +176,8 @@ class Tokenizer:
         if piece.isascii():
             piece = piece.lower()
             return self.encode_word(piece) if piece.isalpha() else b"".join(map(self.encode_word, self.word_pattern.findall(piece)))
+        if not new_characters().isdisjoint(piece):
+            return array("I", self.library.encode(piece, add_special_tokens=False).ids).tobytes()
         # Lower case is taken letter by letter, without the special form of sigma at word ends.
         plain = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
         return b"".join(map(self.encode_word, self.word_pattern.findall(plain)))
@@ -203,6 +210,18 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 _PIECES = regex.compile(r"[^\p{White_Space}]+")
 
 
+@lru_cache(maxsize=1)
+def new_characters() -> frozenset[str]:
+    """Characters that not all Unicode tables know: those ``regex`` has and Python hasn't, and accents added since Unicode 3.2.
+
+    Whether they are letters, and in which order accents stand, depends on the
+    tables' version, so the few words that hold one are left to the tokenizer library.
+    """
+    characters, old = list(map(chr, range(sys.maxunicode + 1))), unicodedata.ucd_3_2_0
+    unknown = "".join(c for c in characters if unicodedata.category(c) == "Cn")
+    return frozenset(regex.findall(r"\P{Cn}", unknown)) | {c for c in characters if unicodedata.combining(c) != old.combining(c)}
+
+
 class TextDecoder:
     """Turns ids into text piece by piece: tokens in the order given, one space between them.
 

@@ -84,6 +84,13 @@ def mixed(
     the three names are replaced.
     """
     docs = docs.drop("mix_pass", "mix_block", "mix_order")
+    return mixed_rows(docs, most_passes, entropy, block_words, seed).select("doc.*", "mix_pass", "mix_block", "mix_order")
+
+
+def mixed_rows(
+    docs: DataFrame, most_passes: float | None = 2.0, entropy: float | None = None, block_words: int = 10_000_000, seed: int = 0
+) -> DataFrame:
+    """As ``mixed``, with the whole input row in one column ``doc``, so that its columns may have any names."""
     key = F.xxhash64("doc_id", "text", F.lit(seed))
     words = F.size(F.array_remove(F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), SPACE), "")).cast("long")
     sized = stored(docs.select("source", key.alias("key"), words.alias("words")), "source-sizes")
@@ -98,7 +105,7 @@ def mixed(
     cell = F.floor(_place("key", "_full") * CELLS)
     cells = sized.join(weights, same).groupBy("_source", "_full", cell.alias("cell")).agg(
         F.sum("words").alias("words"), F.first(F.col("rest") * F.col("all_words")).alias("budget")
-    )
+    ).where("words > 0")  # a cell of blank texts ends no pass
     until = F.sum("words").over(Window.partitionBy("_source").orderBy("cell"))
     part = (F.col("budget") - F.col("until") + F.col("words")) / F.col("words")
     ends = cells.withColumn("until", until).where("until > budget").groupBy("_source", "_full").agg(
@@ -108,12 +115,12 @@ def mixed(
         ends, F.col("_s").eqNullSafe(F.col("_source")), "left"
     )
     plan = stored(plan.select(F.col("_s").alias("_source"), F.col("_f").alias("_full"), F.coalesce("_end", F.lit(0.0)).alias("_end")), "mix-plan")
-    copies = docs.withColumn("_key", key).join(plan, same).withColumn("mix_pass", F.explode(F.sequence(F.lit(0), F.col("_full"))))
+    copies = docs.select(F.struct("*").alias("doc"), key.alias("_key")).join(plan, F.col("doc.source").eqNullSafe(F.col("_source")))
+    copies = copies.withColumn("mix_pass", F.explode(F.sequence(F.lit(0), F.col("_full"))))
     copies = copies.withColumn("_place", _place("_key", "mix_pass")).where("mix_pass < _full or _place < _end")
     along = (F.col("mix_pass") + F.col("_place")) / (F.col("_full") + F.col("_end"))
-    return copies.withColumn("mix_block", F.floor(along * blocks)).withColumn(
-        "mix_order", F.xxhash64("_key", "mix_pass", F.lit("order"))
-    ).drop("_key", "_source", "_full", "_end", "_place")
+    order = F.xxhash64("_key", "mix_pass", F.lit("order"))
+    return copies.select("doc", "mix_pass", F.floor(along * blocks).alias("mix_block"), order.alias("mix_order"))
 
 
 def _place(key: str, number: str) -> Column:

@@ -289,9 +289,9 @@ def keep_one_of_each_group(docs: DataFrame, percent: int = 80, width: int = 5) -
     best = F.min(F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")))
     chosen = rows.where("component is not null").groupBy("component").agg(best.alias("best")).select("best._id", "best._key")
     blank = rows.where("component is null").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    keyed = docs.withColumn("_text", F.xxhash64(F.col("text").cast("string")))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_key"))
-    return keyed.join(chosen.union(blank), same).dropDuplicates(["_id", "_key"]).drop("_id", "_key", "_text")
+    whole = docs.select(F.struct("*").alias("doc"))  # one column, so that its own may have any names
+    same = F.col("doc.doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(F.col("doc.text").cast("string")) == F.col("_key"))
+    return whole.join(chosen.union(blank), same).dropDuplicates(["_id", "_key"]).select("doc.*")
 
 
 def run_near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

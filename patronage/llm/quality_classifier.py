@@ -146,12 +146,14 @@ def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Rows of ``docs`` that score 0.3 or more, with all their columns."""
     model = train(with_statistics(docs), labels)
+    numbered = docs.toDF(*(f"c{k}" for k in range(len(docs.columns))))  # mapInArrow takes no names with dots
+    text = f"c{docs.columns.index('text')}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
-            yield part.filter(pa.array(model.score(document_statistics(part.column("text"))) >= CUTOFF))
+        for part in text_slices(batches, text):
+            yield part.filter(pa.array(model.score(document_statistics(part.column(text))) >= CUTOFF))
 
-    return docs.mapInArrow(run, docs.schema)
+    return numbered.mapInArrow(run, numbered.schema).toDF(*docs.columns)
 
 
 def run_quality_scores(spark: SparkSession, folder: str) -> DataFrame:

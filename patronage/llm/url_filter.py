@@ -41,7 +41,9 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     back once, repeated rows too, with its other columns; those named like the
     two new ones are replaced.
     """
-    keyed = captures.drop("blocked", "blocked_by").withColumns({"_host": host_of(F.col("url")), "_day": F.to_date("fetched_at")})
+    keyed = captures.drop("blocked", "blocked_by").select(
+        F.struct("*").alias("capture"), host_of(F.col("url")).alias("_host"), F.to_date("fetched_at").alias("_day")
+    )
     labels = F.split("_host", r"\.")
     above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
     visits = keyed.where("_host is not null and _day is not null").select("_host", "_day").distinct()
@@ -49,4 +51,4 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     hits = visits.withColumn("domain", F.explode(above)).join(validity_intervals(changes), "domain").where(held)
     found = hits.groupBy(F.col("_host").alias("_seen"), F.col("_day").alias("_on")).agg(F.max_by("domain", F.length("domain")).alias("blocked_by"))
     joined = keyed.join(found, (F.col("_host") == F.col("_seen")) & (F.col("_day") == F.col("_on")), "left")
-    return joined.withColumn("blocked", F.col("blocked_by").isNotNull()).drop("_host", "_day", "_seen", "_on")
+    return joined.select("capture.*", F.col("blocked_by").isNotNull().alias("blocked"), "blocked_by")

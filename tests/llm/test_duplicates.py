@@ -73,7 +73,7 @@ def test_crowded_buckets_and_clusters_are_split(spark, monkeypatch):
 def test_one_row_of_each_group_stays_with_all_columns(spark):
     long = " ".join(f"w{k}" for k in range(100))
     rows = [(3, long, "a"), (1, long + " more", "b"), (1, long + " more", "b"), (None, long, "c"), (7, None, "d"), (8, "", "e"), (None, "alone here", "f")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, set_key string")
+    docs = spark.createDataFrame([(*r, 1, 2, 3, 4) for r in rows], "doc_id long, text string, set_key string, _id int, _key int, _text int, `a.b` int")
     kept = near_dedup.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
     assert sorted(r.set_key for r in kept.collect()) == ["b", "d", "e", "f"]

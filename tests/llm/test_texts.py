@@ -10,6 +10,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.llm import attention_model, bpe, language_model, license_scan, mixing, quality_classifier, quality_rules, token_files, url_filter
 from patronage.llm.attention_model import Attention, windows
@@ -38,6 +39,15 @@ def test_encoding_and_decoding_match_the_library(spark):
         assert row.decoded == own.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_is_encoded_as_the_library_does():
+    own, tokens = library("word_bpe_49k.json"), bpe.Tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    draw = random.Random(3)
+    characters = [chr(c) for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    texts = [f"a{c}b {c}" for c in characters] + ["".join(draw.choices(characters[:0x3000], k=12)) for _ in range(3000)]
+    expected = own.encode_batch(texts, add_special_tokens=False)
+    assert [t for t, e in zip(texts, expected) if list(array.array("I", tokens.encode(t))) != e.ids] == []
+
+
 def test_streamed_tokens_equal_those_of_the_whole_word():
     """Random merge lists: emitting within the lookahead never differs from merging everything at once."""
     draw = random.Random(1)
@@ -133,6 +143,30 @@ def test_mix_repeats_small_sources_within_the_limit(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_sources_with_blank_texts_and_any_column_names(spark):
+    words = "five words are in it"
+    rows = [(k, words, "large") for k in range(200)] + [(k, None if k >= 260 else words, "half blank") for k in range(200, 300)]
+    rows += [(k, words, "small") for k in range(300, 310)] + [(k, " ", "blank") for k in range(310, 320)]
+    docs = spark.createDataFrame([(*r, 1, 2, 3, 4) for r in rows], "doc_id long, text string, source string, _key int, _source int, _end int, `a.b` int")
+    found = mixing.mixed(docs)
+    assert found.columns == [*docs.columns, "mix_pass", "mix_block", "mix_order"]
+    assert {tuple(r)[3:7] for r in found.collect()} == {(1, 2, 3, 4)}
+    counts = {r.source: (r["first"], r["rows"]) for r in found.groupBy("source").agg(F.count_if(F.col("mix_pass") == 0).alias("first"), F.count("*").alias("rows")).collect()}
+    assert {source: first for source, (first, _) in counts.items()} == {"large": 200, "half blank": 100, "small": 10, "blank": 10}
+    assert counts["large"][1] == 200 and counts["blank"][1] == 10 and counts["small"][1] > 10
+
+
+@pytest.mark.parametrize("entropy", [0.5, 0.8, 0.95])
+def test_weights_reach_the_entropy_asked_for(spark, entropy):
+    sizes = {"a": 1000, "b": 100, "c": 10, None: 1}
+    found = mixing.source_weights(spark.createDataFrame(list(sizes.items()), "source string, words long"), entropy=entropy).collect()
+    weights = np.array([r.weight for r in found])
+    assert weights.sum() == pytest.approx(1)
+    natural = np.array(list(sizes.values())) / sum(sizes.values())
+    share = lambda w: -(w * np.log(w)).sum() / np.log(len(w))
+    assert share(weights) == pytest.approx(max(entropy, share(natural)), abs=1e-3)
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     day = dt.date
     changes = [("Bad.example", True, day(2021, 1, 5)), ("bad.example", False, day(2021, 2, 1)), ("a.bad.example", True, day(2021, 1, 9)), (None, True, day(2021, 1, 1))]
