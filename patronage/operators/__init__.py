@@ -1 +1 @@
-"""Reusable table steps: extreme rows per group with ties, next change in a history, keyed merges."""
+"""Reusable table steps: extreme rows per group with ties, next change in a history."""

@@ -1,71 +1,41 @@
 """Structured Streaming jobs: running totals and current-state tables fed by arriving files.
 
-Every job reads its table as a file stream, keeps its progress in a
-checkpoint folder and writes through ``foreachBatch`` into a
-:class:`~patronage.operators.merge.KeyedTable`, which commits each micro-batch
-id once.  A restart with the same folders resumes from the last committed
-batch: the stream replays at most that batch and the table skips it, so
-nothing is lost or counted twice.
-
-Aggregations run in update mode without a watermark, so late rows still
-reach their own key or window.  State holds one row per key (customer,
-courier, hour window), bounded by the number of keys, not by the rows.
-Pass ``max_files_per_trigger`` to bound each micro-batch.
+Every job reads its tables as file streams and keeps its progress and its rows
+under one folder (see :mod:`~patronage.streaming.batches`).  A restart with the
+same folder goes on after the last batch.  Rows count however late they
+arrive, since no batch ever closes a day or an order.  Pass
+``max_files_per_trigger`` to bound each micro-batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from patronage.functions.numeric import truncated_percent
 from patronage.functions.text import is_missing
-from patronage.operators.merge import KeyedTable
+from patronage.operators.history import latest_change
 from patronage.plans.cleaning import STAGED_DELIVERIES_SQL, staged_deliveries
 from patronage.plans.delivery import COURIER_SUCCESS_RATE_SQL
 from patronage.plans.loyalty import CUSTOMER_SPEND_SQL
 from patronage.sources.store import job_folder
 from patronage.sources.streams import read_stream
 from patronage.sources.tables import load
-
-_BATCH = "batch"
-
-
-def _run(query_builder, checkpoint: str, sink: KeyedTable) -> None:
-    """Drain everything available now into ``sink`` through ``foreachBatch``, then stop."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sink.merge(batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), batch_id)
-
-    query = (
-        query_builder.option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def _totals_table(spark: SparkSession, path: str, key_fields: list[T.StructField], value_fields: list[T.StructField]) -> KeyedTable:
-    """A table of running aggregates where the newest micro-batch's value of a key wins."""
-    schema = T.StructType([*key_fields, T.StructField(_BATCH, T.LongType()), *value_fields])
-    return KeyedTable(spark, path, [f.name for f in key_fields], [_BATCH], schema)
+from patronage.streaming.batches import drain
 
 
 def stream_customer_spend(
     spark: SparkSession, source_root: str, menu: DataFrame, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Running spend per customer from purchases arriving as files, upserted into a per-customer table."""
+    """Running spend per customer from purchases arriving as files."""
     purchases = read_stream(spark, source_root, "purchases", max_files_per_trigger)
-    priced = purchases.join(menu.select("product_id", "price"), "product_id", "inner")
-    totals = priced.groupBy("customer_id").agg(F.sum("price").cast("bigint").alias("total_spent"))
-    sink = _totals_table(
-        spark, f"{out_dir}/totals", [T.StructField("customer_id", T.StringType())],
-        [T.StructField("total_spent", T.LongType())],
-    )
-    _run(totals.writeStream.outputMode("update"), f"{out_dir}/checkpoint", sink)
-    return sink.current().select("customer_id", "total_spent")
+    prices = menu.select("product_id", "price")
+
+    def spend(rows: DataFrame) -> DataFrame:
+        return rows.join(prices, "product_id").groupBy("customer_id").agg(F.sum("price").cast("bigint").alias("total_spent"))
+
+    batches = drain(purchases, f"{out_dir}/spend", spend)
+    return batches.groupBy("customer_id").agg(F.sum("total_spent").alias("total_spent"))
 
 
 def stream_hourly_units(
@@ -73,19 +43,16 @@ def stream_hourly_units(
 ) -> DataFrame:
     """Lines per clock hour of order time from order lines arriving as files.
 
-    Every hour stays open, so a line counts however late it arrives; the state
-    is one count for each hour.  Hours are those of the clock that wrote the
-    order time, whatever the time zone of the session.
+    Hours are those of the clock that wrote the order time, whatever the time
+    zone of the session.
     """
     lines = read_stream(spark, source_root, "order_lines", max_files_per_trigger)
-    hourly = lines.groupBy(F.window("order_time", "1 hour").start.alias("window_start"))
-    rows = hourly.agg(F.count("*").alias("units")).select("window_start", "units")
-    sink = _totals_table(
-        spark, f"{out_dir}/hourly", [T.StructField("window_start", T.TimestampNTZType())],
-        [T.StructField("units", T.LongType())],
-    )
-    _run(rows.writeStream.outputMode("update"), f"{out_dir}/checkpoint", sink)
-    return sink.current().select("window_start", "units")
+
+    def units(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(F.window("order_time", "1 hour").start.alias("window_start")).agg(F.count("*").alias("units"))
+
+    batches = drain(lines, f"{out_dir}/hours", units)
+    return batches.groupBy("window_start").agg(F.sum("units").alias("units"))
 
 
 def stream_courier_success(
@@ -97,35 +64,29 @@ def stream_courier_success(
     id drops a repeat however late it arrives; its state is one key per order.
     """
     deliveries = read_stream(spark, source_root, "deliveries", max_files_per_trigger)
-    once = deliveries.dropDuplicates(["order_id"])
-    stats = once.groupBy("courier_id").agg(
-        F.count("*").alias("assigned"), F.count_if(~is_missing("cancellation")).alias("cancelled")
-    )
-    rows = stats.select("courier_id", "assigned", (F.col("assigned") - F.col("cancelled")).alias("delivered"))
-    sink = _totals_table(
-        spark, f"{out_dir}/couriers", [T.StructField("courier_id", T.LongType())],
-        [T.StructField("assigned", T.LongType()), T.StructField("delivered", T.LongType())],
-    )
-    _run(rows.writeStream.outputMode("update"), f"{out_dir}/checkpoint", sink)
-    table = sink.current()
-    return table.select("courier_id", "assigned", "delivered", truncated_percent("delivered", "assigned").alias("success_pct"))
-
 
-CURRENT_PLAN_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("plan_since", T.DateType()),
-    T.StructField("plan_id", T.IntegerType()),
-])
+    def counts(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("courier_id").agg(
+            F.count("*").alias("assigned"), F.count_if(is_missing("cancellation")).alias("delivered")
+        )
 
+    batches = drain(deliveries.dropDuplicates(["order_id"]), f"{out_dir}/couriers", counts)
+    table = batches.groupBy("courier_id").agg(F.sum("assigned").alias("assigned"), F.sum("delivered").alias("delivered"))
+    return table.withColumn("success_pct", truncated_percent("delivered", "assigned"))
 
-def current_plan_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Each customer's latest change by (start date, plan id); older late rows never replace it."""
-    return KeyedTable(spark, path, ["customer_id"], ["plan_since", "plan_id"], CURRENT_PLAN_SCHEMA)
 
+def upsert_current_plans(
+    spark: SparkSession, source_root: str, plans: DataFrame, out_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Each customer's current plan, kept from batches of plan changes.
 
-def _with_plan_names(table: DataFrame, plans: DataFrame) -> DataFrame:
-    return table.join(plans.select("plan_id", "plan_name"), "plan_id", "left").select(
-        "customer_id", "plan_id", "plan_name", "plan_since"
+    A batch is reduced to each customer's latest change by (start date, plan
+    id), and so are all batches when read: a late older change never wins.
+    """
+    changes = read_stream(spark, source_root, "subscriptions", max_files_per_trigger)
+    latest = latest_change(drain(changes, f"{out_dir}/current", latest_change))
+    return latest.join(plans.select("plan_id", "plan_name"), "plan_id", "left").select(
+        "customer_id", "plan_id", "plan_name", F.col("start_date").alias("plan_since")
     )
 
 
@@ -135,17 +96,11 @@ def stream_current_plan(
 ) -> tuple[DataFrame, DataFrame]:
     """Current plan per customer kept from plan changes arriving as files, plus a log of churn events.
 
-    The current plan is a streaming aggregate (the largest (start date, plan
-    id) per customer), so a late older change can never win.  A second query
-    appends each distinct churn change once to ``churn_events``.  Returns the
-    current-plan table and the churn events.
+    A second query appends each distinct churn change once to
+    ``churn_events``.  Returns the current plans and the churn events.
     """
+    current = upsert_current_plans(spark, source_root, plans, out_dir, max_files_per_trigger)
     changes = read_stream(spark, source_root, "subscriptions", max_files_per_trigger)
-    latest = changes.groupBy("customer_id").agg(F.max(F.struct("start_date", "plan_id")).alias("m"))
-    rows = latest.select("customer_id", F.col("m.start_date").alias("plan_since"), F.col("m.plan_id").alias("plan_id"))
-    sink = current_plan_table(spark, f"{out_dir}/current")
-    _run(rows.writeStream.outputMode("update"), f"{out_dir}/checkpoint-current", sink)
-
     churn_ids = plans.where(F.col("plan_name") == churn).select("plan_id")
     events = changes.join(churn_ids, "plan_id", "inner").dropDuplicates(["customer_id", "plan_id", "start_date"])
     query = (
@@ -160,66 +115,48 @@ def stream_current_plan(
     churn_log = spark.read.schema(
         "customer_id bigint, plan_id int, churned_on date"
     ).parquet(f"{out_dir}/churn_events")
-    return _with_plan_names(sink.current(), plans), churn_log
+    return current, churn_log
 
 
-def upsert_current_plans(
-    spark: SparkSession, source_root: str, plans: DataFrame, out_dir: str, max_files_per_trigger: int | None = None
+def upsert_staged_deliveries(
+    spark: SparkSession, source_root: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Merge arriving batches of plan changes into the current-plan table, one commit per batch.
+    """The typed staged deliveries, one row per order, kept from batches of raw deliveries.
 
-    Each batch is reduced to its latest change per customer and upserted; the
-    table keeps the larger (start date, plan id), so batch split and order do
-    not matter and merging a batch twice changes nothing.
+    Rows sharing an order id are copies, so whichever batch brings an order
+    first or again, the table ends with the same single typed row.
     """
-    changes = read_stream(spark, source_root, "subscriptions", max_files_per_trigger)
-    table = current_plan_table(spark, f"{out_dir}/current")
+    raw = read_stream(spark, source_root, "deliveries", max_files_per_trigger)
+    return drain(raw, f"{out_dir}/staged", staged_deliveries).dropDuplicates(["order_id"])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("customer_id").agg(F.max(F.struct("start_date", "plan_id")).alias("m"))
-        rows = latest.select("customer_id", F.col("m.start_date").alias("plan_since"), F.col("m.plan_id").alias("plan_id"))
-        table.merge(rows, batch_id)
 
-    query = (
-        changes.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
-        .foreachBatch(write).trigger(availableNow=True).start()
+def _order_state(rows: DataFrame) -> DataFrame:
+    """What is known of each order: sums and minima, so that reducing parts and then their results is the same as reducing all."""
+    return rows.groupBy("order_id").agg(
+        F.min("customer_id").alias("customer_id"), F.min("order_time").alias("order_time"),
+        F.sum("units").alias("units"), F.max("assigned").alias("assigned"),
     )
-    query.awaitTermination()
-    return _with_plan_names(table.current(), plans)
 
 
-STAGED_DELIVERY_SCHEMA = T.StructType([
-    T.StructField("order_id", T.LongType()),
-    T.StructField("courier_id", T.LongType()),
-    T.StructField("pickup_time", T.TimestampNTZType()),
-    T.StructField("distance", T.DoubleType()),
-    T.StructField("duration", T.IntegerType()),
-    T.StructField("cancellation", T.StringType()),
-    T.StructField("delivered", T.BooleanType()),
-])
-
-
-def upsert_staged_deliveries(
+def stream_order_status(
     spark: SparkSession, source_root: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Merge arriving batches of raw deliveries into the typed staged table keyed by order id.
+    """Each order's size, courier and status, kept from order lines and deliveries that arrive as two streams.
 
-    Rows sharing an order id are copies, so whichever batch brings an order
-    first or again, the table ends with the same single typed row.
+    Both streams become rows of one table of order facts, so either side of an
+    order may come first, and neither waits for the other.  An order shows
+    once a line of it has come; until its delivery comes it is 'unassigned'.
+    Rows that share an order id among deliveries are copies.
     """
-    raw = read_stream(spark, source_root, "deliveries", max_files_per_trigger)
-    others = [f.name for f in STAGED_DELIVERY_SCHEMA.fields if f.name != "order_id"]
-    table = KeyedTable(spark, f"{out_dir}/staged", ["order_id"], others, STAGED_DELIVERY_SCHEMA)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.merge(staged_deliveries(batch), batch_id)
-
-    query = (
-        raw.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
-        .foreachBatch(write).trigger(availableNow=True).start()
+    lines = read_stream(spark, source_root, "order_lines", max_files_per_trigger)
+    deliveries = read_stream(spark, source_root, "deliveries", max_files_per_trigger)
+    assigned = F.struct("courier_id", is_missing("cancellation").alias("delivered"))
+    facts = lines.select("order_id", "customer_id", "order_time", F.lit(1).cast("bigint").alias("units")).unionByName(
+        deliveries.select("order_id", F.lit(0).cast("bigint").alias("units"), assigned.alias("assigned")), allowMissingColumns=True
     )
-    query.awaitTermination()
-    return table.current()
+    orders = _order_state(drain(facts, f"{out_dir}/orders", _order_state)).where("units > 0")
+    status = F.when(F.col("assigned").isNull(), "unassigned").when(F.col("assigned.delivered"), "delivered").otherwise("cancelled")
+    return orders.select("order_id", "customer_id", "order_time", "units", "assigned.courier_id", status.alias("status"))
 
 
 # DuckDB statements of the final tables: a stream over the whole input must end where a batch job would.
@@ -242,6 +179,16 @@ SUBSCRIPTIONS_STREAM_CURRENT_PLAN_SQL = CURRENT_PLAN_UPSERT_SQL
 
 DELIVERIES_UPSERT_SQL = STAGED_DELIVERIES_SQL
 
+ORDERS_STREAM_STATUS_SQL = """
+WITH o AS (SELECT order_id, MIN(customer_id) AS customer_id, MIN(order_time) AS order_time, COUNT(*) AS units
+           FROM order_lines GROUP BY order_id),
+d AS (SELECT DISTINCT order_id, courier_id,
+             cancellation IS NULL OR trim(cancellation) = '' OR lower(trim(cancellation)) = 'null' AS delivered FROM deliveries)
+SELECT o.*, d.courier_id,
+  CASE WHEN d.order_id IS NULL THEN 'unassigned' WHEN d.delivered THEN 'delivered' ELSE 'cancelled' END AS status
+FROM o LEFT JOIN d USING (order_id)
+"""
+
 
 # Runners over a folder of tables.  With ``state``, a folder that outlives the run, a job goes on where
 # the last run with that folder stopped; without it, it starts afresh in a run folder of its own.
@@ -276,3 +223,8 @@ def run_current_plan_upsert(spark: SparkSession, root: str, state: str | None =
 def run_deliveries_upsert(spark: SparkSession, root: str, state: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     out = state or job_folder(spark, "deliveries_upsert", fresh=True)
     return upsert_staged_deliveries(spark, root, out, files_per_batch)
+
+
+def run_orders_stream_status(spark: SparkSession, root: str, state: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    out = state or job_folder(spark, "orders_stream_status", fresh=True)
+    return stream_order_status(spark, root, out, files_per_batch)

@@ -1,63 +1,69 @@
-"""Keyed merges and streams: exactly-once batches, restarts, and agreement with the batch jobs."""
+"""Streams and upserts: exactly-once batches, restarts, and agreement with the batch jobs."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from oracle import assert_same
-from patronage.operators.merge import KeyedTable
 from patronage.plans import loyalty
-from patronage.sources.tables import load
-from patronage.streaming import jobs
-
-SCHEMA = T.StructType([
-    T.StructField("k", T.LongType()), T.StructField("v", T.LongType()), T.StructField("note", T.StringType()),
-])
-
-
-def _batch(spark, rows):
-    return spark.createDataFrame(rows, SCHEMA)
-
-
-BATCHES = [
-    [(1, 5, "a"), (2, 1, "b"), (1, 7, "c")],
-    [(2, 3, "d"), (3, 3, "e")],
-    [(1, 6, "f"), (4, 0, None)],
-    [(3, 9, "g"), (3, 9, "g")],
-    [(5, 2, "h"), (2, 2, "i")],
-]
-
-
-def _expected():
-    best: dict[int, tuple] = {}
-    for rows in BATCHES:
-        for k, v, note in rows:
-            cand = (v, note or "")
-            if k not in best or cand > (best[k][1], best[k][2] or ""):
-                best[k] = (k, v, note)
-    return sorted(best.values())
-
-
-@pytest.mark.parametrize("compact_every", [1, 2, 100])
-def test_merges_keep_the_largest_row_per_key_once_per_batch(spark, compact_every):
-    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), ["k"], ["v"], SCHEMA, compact_every=compact_every)
-    assert table.current().count() == 0
-    for i, rows in enumerate(BATCHES):
-        assert table.merge(_batch(spark, rows), i)
-    assert not table.merge(_batch(spark, [(1, 100, "replayed")]), 2)
-    assert sorted(tuple(r) for r in table.current().collect()) == _expected()
-
-
-def test_batch_order_does_not_matter(spark):
-    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), ["k"], ["v"], SCHEMA, compact_every=2)
-    for i, rows in reversed(list(enumerate(BATCHES))):
-        table.merge(_batch(spark, rows), i)
-    assert sorted(tuple(r) for r in table.current().collect()) == _expected()
+from patronage.sources.tables import SCHEMAS, load
+from patronage.streaming import batches, jobs
+
+def _changes(spark, rows):
+    return spark.createDataFrame(rows, SCHEMAS["subscriptions"])
+
+
+def test_an_interrupted_batch_is_overwritten_and_counts_once(spark, tmp_path):
+    """A batch that was written, but not yet marked as done, is written again after a restart."""
+    source, out = tmp_path / "in", str(tmp_path / "out")
+    prices = spark.createDataFrame([(1, "broth", 10)], SCHEMAS["menu"])
+    bought = spark.createDataFrame([("A", None, 1), ("A", None, 1), ("B", None, 1)], SCHEMAS["purchases"])
+    bought.write.parquet(str(source / "purchases.parquet"))
+    batches.write_batch(spark.createDataFrame([("A", 999)], "customer_id string, total_spent bigint"), f"{out}/spend/rows", 0)
+    for _ in range(2):
+        found = jobs.stream_customer_spend(spark, str(source), prices, out)
+        assert sorted(tuple(r) for r in found.collect()) == [("A", 20), ("B", 10)]
+
+
+def test_nothing_has_arrived_yet(spark, tmp_path):
+    (tmp_path / "subscriptions.parquet").mkdir()
+    plans = spark.createDataFrame([(0, "trial", None)], SCHEMAS["plans"])
+    out = str(tmp_path / "out")
+    assert jobs.upsert_current_plans(spark, str(tmp_path), plans, out).collect() == []
+    day = dt.date(2021, 3, 1)
+    for rows in ([(1, 0, day), (2, 0, day)], [(1, 4, day), (2, 3, day - dt.timedelta(days=1))]):
+        _changes(spark, rows).write.mode("append").parquet(str(tmp_path / "subscriptions.parquet"))
+        found = jobs.upsert_current_plans(spark, str(tmp_path), plans, out)
+    assert sorted((r.customer_id, r.plan_id, r.plan_since) for r in found.collect()) == [(1, 4, day), (2, 0, day)]
+
+
+def test_an_order_is_right_whichever_side_comes_first(spark, tmp_path):
+    """Made-up orders: 1 has its delivery first, 2 its lines, 3 is cancelled, 4 has no delivery, 5 no lines."""
+    noon = dt.datetime(2021, 5, 1, 12)
+    lines = lambda rows: spark.createDataFrame([(o, c, 7, None, None, t) for o, c, t in rows], SCHEMAS["order_lines"])
+    sent = lambda rows: spark.createDataFrame([(o, c, None, None, None, x) for o, c, x in rows], SCHEMAS["deliveries"])
+    steps = [
+        (lines([(2, 20, noon)]), sent([(1, 100, "null"), (5, 100, None)])),
+        (lines([(1, 11, noon), (1, 10, noon), (3, 30, noon)]), sent([(1, 100, "null"), (2, 200, " ")])),
+        (lines([(2, 20, noon), (4, 40, noon), (1, 10, noon - dt.timedelta(hours=1))]), sent([(3, 300, "no courier")])),
+    ]
+    seen = []
+    for some_lines, some_deliveries in steps:
+        some_lines.write.mode("append").parquet(str(tmp_path / "order_lines.parquet"))
+        some_deliveries.write.mode("append").parquet(str(tmp_path / "deliveries.parquet"))
+        found = jobs.run_orders_stream_status(spark, str(tmp_path), str(tmp_path / "state"), 1)
+        seen.append(sorted((tuple(r) for r in found.collect()), key=str))
+    assert seen[0] == [(2, 20, noon, 1, None, "unassigned")]
+    assert seen[1] == [(1, 10, noon, 2, 100, "delivered"), (2, 20, noon, 1, 200, "delivered"), (3, 30, noon, 1, None, "unassigned")]
+    assert seen[2] == [
+        (1, 10, noon - dt.timedelta(hours=1), 3, 100, "delivered"), (2, 20, noon, 2, 200, "delivered"),
+        (3, 30, noon, 1, 300, "cancelled"), (4, 40, noon, 1, None, "unassigned"),
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -113,37 +119,6 @@ def test_hourly_units_count_lines_however_late_they_arrive(spark, odd):
     assert_same(got, root, jobs.ORDER_LINES_STREAM_HOURLY_UNITS_SQL)
 
 
-def test_a_merge_that_died_before_its_commit_is_redone(spark):
-    path = tempfile.mkdtemp(prefix="keyed-")
-    table = KeyedTable(spark, path, ["k"], ["v"], SCHEMA, compact_every=100)
-    table.merge(_batch(spark, BATCHES[0]), 0)
-    # A half-finished merge of batch 1: its part was written, its commit never was.
-    _batch(spark, [(9, 999, "lost")]).write.mode("overwrite").parquet(f"{path}/delta-{1:020d}")
-    assert sorted(tuple(r) for r in table.current().collect()) == [(1, 7, "c"), (2, 1, "b")]
-    assert table.merge(_batch(spark, BATCHES[1]), 1)
-    assert sorted(tuple(r) for r in table.current().collect()) == [(1, 7, "c"), (2, 3, "d"), (3, 3, "e")]
-
-
-def test_readers_see_a_short_log_after_many_merges(spark):
-    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), ["k"], ["v"], SCHEMA, compact_every=4)
-    for number in range(50):
-        assert table.merge(_batch(spark, [(number % 3, number, None)]), number)
-        assert len(table._log()) <= 5
-    again = KeyedTable(spark, table.path, ["k"], ["v"], SCHEMA, compact_every=4)
-    assert sorted(tuple(r) for r in again.current().collect()) == [(0, 48, None), (1, 49, None), (2, 47, None)]
-    assert not any(again.merge(_batch(spark, [(0, 99, None)]), number) for number in (0, 17, 49))
-
-
-def test_an_unreadable_log_is_an_error(spark):
-    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), ["k"], ["v"], SCHEMA)
-    table.merge(_batch(spark, BATCHES[0]), 0)
-    # A file that is no Parquet, made up to stand for a damaged commit.
-    with open(os.path.join(table.path, "_commits", "00000000", "part-damaged.parquet"), "w") as file:
-        file.write("damaged")
-    with pytest.raises(Exception, match="(?i)parquet|footer|read"):
-        table.merge(_batch(spark, BATCHES[1]), 1)
-
-
 @pytest.mark.parametrize("name, expected", [
     ("purchases_stream_spend", jobs.PURCHASES_STREAM_SPEND_SQL),
     ("order_lines_stream_hourly_units", jobs.ORDER_LINES_STREAM_HOURLY_UNITS_SQL),
@@ -151,26 +126,27 @@ def test_an_unreadable_log_is_an_error(spark):
     ("subscriptions_stream_current_plan", jobs.SUBSCRIPTIONS_STREAM_CURRENT_PLAN_SQL),
     ("current_plan_upsert", jobs.CURRENT_PLAN_UPSERT_SQL),
     ("deliveries_upsert", jobs.DELIVERIES_UPSERT_SQL),
+    ("orders_stream_status", jobs.ORDERS_STREAM_STATUS_SQL),
 ])
 def test_a_job_stopped_between_batches_goes_on_with_its_state(spark, arriving, monkeypatch, name, expected):
     state, run = tempfile.mkdtemp(prefix="state-"), getattr(jobs, f"run_{name}")
-    merged, merge = [], KeyedTable.merge
+    written, write = [], batches.write_batch
 
-    def stop_at_the_third(table, batch, batch_id):
+    def stop_at_the_third(rows, folder, batch_id):
         if batch_id == 2:
             raise RuntimeError("stopped for the test")
-        merged.append(batch_id)
-        return merge(table, batch, batch_id)
+        written.append(batch_id)
+        write(rows, folder, batch_id)
 
-    monkeypatch.setattr(KeyedTable, "merge", stop_at_the_third)
+    monkeypatch.setattr(batches, "write_batch", stop_at_the_third)
     with pytest.raises(Exception, match="stopped for the test"):
         run(spark, arriving, state, 1)
-    assert merged == [0, 1]
+    assert written == [0, 1]
 
-    def go_on(table, batch, batch_id):
-        merged.append(batch_id)
-        return merge(table, batch, batch_id)
+    def go_on(rows, folder, batch_id):
+        written.append(batch_id)
+        write(rows, folder, batch_id)
 
-    monkeypatch.setattr(KeyedTable, "merge", go_on)
+    monkeypatch.setattr(batches, "write_batch", go_on)
     assert_same(run(spark, arriving, state, 1), arriving, expected)
-    assert merged == list(range(len(merged)))
+    assert written[:-1] == list(range(len(written) - 1)) and written[-1] == -1
