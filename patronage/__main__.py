@@ -19,11 +19,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.plans import cleaning, delivery, loyalty, models, reports, subscriptions
+from patronage.plans import audits, cleaning, delivery, forecasts, loyalty, models, offers, orders, reports, retention, sharing, subscriptions
 from patronage.settings import apply_unset, cluster_settings, input_size
 from patronage.streaming import jobs as streams
 
-MODULES = (loyalty, cleaning, delivery, subscriptions, reports, models, streams)
+MODULES = (loyalty, offers, cleaning, delivery, orders, subscriptions, retention, reports, audits, sharing, models, forecasts, streams)
 
 
 def runners() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

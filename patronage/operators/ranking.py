@@ -48,3 +48,31 @@ def label_count(name: Column | str, count: Column | str) -> Column:
     name = F.col(name) if isinstance(name, str) else name
     count = F.col(count) if isinstance(count, str) else count
     return F.concat_ws("", name, F.lit(" ("), count.cast("string"), F.lit(" times)"))
+
+
+def score_cuts(values: DataFrame, group: str, value: str, scores: int) -> DataFrame:
+    """The values from which each higher score starts, for whole numbers in which more is better.
+
+    With ``n`` rows in a group, of which ``w`` have a smaller value, a row's score
+    is ``1 + scores * w div n``.  Returns ``group`` and ``cuts``: the score is one
+    more than the number of cuts that are not above the value.
+
+    Rows are counted per value, and values are summed in ranges about as wide as
+    there are ranges.  Both windows then hold about the square root of the values'
+    span at most, however many rows there are and however they crowd.
+    """
+    counts = values.groupBy(group, value).agg(F.count("*").alias("rows"))
+    span = counts.groupBy(group).agg(F.min(value).alias("low"), F.max(value).alias("high"), F.sum("rows").alias("all_rows"))
+    width = F.ceil(F.sqrt(F.col("high") - F.col("low") + 1))
+    placed = counts.join(F.broadcast(span), group).withColumn("range", F.floor((F.col(value) - F.col("low")) / width))
+    before = Window.unboundedPreceding, -1
+    ranges = placed.groupBy(group, "range").agg(F.sum("rows").alias("in_range")).select(
+        group, "range", F.coalesce(F.sum("in_range").over(Window.partitionBy(group).orderBy("range").rowsBetween(*before)), F.lit(0)).alias("lower")
+    )
+    inside = F.coalesce(F.sum("rows").over(Window.partitionBy(group, "range").orderBy(value).rowsBetween(*before)), F.lit(0))
+    ranked = placed.withColumn("inside", inside).join(ranges, [group, "range"])
+    reached = F.floor((F.col("lower") + F.col("inside")) * scores / F.col("all_rows"))
+    firsts = ranked.groupBy(group, reached.alias("reached")).agg(F.min(value).alias("from"))
+    steps = F.sequence(F.lit(1), F.col("reached"))
+    each = firsts.where("reached > 0").select(group, F.explode(steps).alias("step"), "from").groupBy(group, "step").agg(F.min("from").alias("from"))
+    return each.groupBy(group).agg(F.sort_array(F.collect_list("from")).alias("cuts"))

@@ -184,7 +184,7 @@ def delivery_duration_range(deliveries: DataFrame) -> DataFrame:
     return rows.agg((F.max("duration") - F.min("duration")).cast("int").alias("range_minutes"))
 
 
-def _speed():
+def speed_of():
     """km/h from the distance as written, rounded half away from zero to 2 places; NULL for zero minutes."""
     km60 = _exact_distance() * F.lit(60)
     return F.when(F.col("duration") != 0, rounded_ratio(km60, "duration", 2, scale=10).cast("double"))
@@ -195,7 +195,7 @@ def delivery_speeds(deliveries: DataFrame) -> DataFrame:
     rows = deliveries.where(F.col("delivered") & F.col("distance").isNotNull() & F.col("duration").isNotNull())
     hours = rounded_ratio("duration", F.lit(60), 2).cast("double")
     return rows.select(
-        "courier_id", "order_id", "distance", "duration", hours.alias("hours"), _speed().alias("speed")
+        "courier_id", "order_id", "distance", "duration", hours.alias("hours"), speed_of().alias("speed")
     ).orderBy("courier_id", "order_id")
 
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the eleven input tables and a typed Parquet loader.
+"""Declared schemas of the input tables and a typed Parquet loader.
 
 A table ``name`` lives at ``{root}/{name}.parquet``, a single file or a folder of
 part files.  Reading with the declared schema skips schema inference and fails
@@ -55,6 +55,10 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("dish_id", T.IntegerType()),
         T.StructField("toppings", T.StringType()),
     ]),
+    "dish_prices": T.StructType([
+        T.StructField("dish_id", T.IntegerType()),
+        T.StructField("price", T.DecimalType(5, 2)),
+    ]),
     "toppings": T.StructType([
         T.StructField("topping_id", T.IntegerType()),
         T.StructField("topping_name", T.StringType()),

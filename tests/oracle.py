@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "purchases", "menu", "members", "order_lines", "deliveries", "couriers",
-    "dish_names", "dish_recipes", "toppings", "subscriptions", "plans",
+    "dish_names", "dish_recipes", "dish_prices", "toppings", "subscriptions", "plans",
 ]
 
 # Spark simple type names and the DuckDB names they must come back as.

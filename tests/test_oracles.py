@@ -11,10 +11,10 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from patronage.plans import cleaning, delivery, loyalty, reports, subscriptions
+from patronage.plans import audits, cleaning, delivery, loyalty, offers, orders, reports, retention, subscriptions
 from patronage.streaming import jobs as streams
 
-MODULES = [loyalty, cleaning, delivery, subscriptions, reports, streams]
+MODULES = [loyalty, offers, cleaning, delivery, orders, subscriptions, retention, reports, audits, streams]
 
 
 def _pairs():
@@ -66,7 +66,7 @@ def test_sorted_results_keep_their_order(spark, sf_small, odd, run, sql):
 
 CLOCK_JOBS = [p for p in PAIRS if any(word in p.id for word in (
     "hour", "weekday", "pickup_wait", "prep_time", "speeds", "signups", "starts_by_month", "order_summary",
-    "staging", "type_deliveries", "welcome", "ledger",
+    "staging", "type_deliveries", "welcome", "ledger", "delivered_orders", "stream_status",
 ))]
 
 
