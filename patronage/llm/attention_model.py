@@ -124,7 +124,9 @@ class Attention:
         dweight = weight * (dweight - (dweight * weight).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
         dq, dk = dweight @ k, dweight.transpose(0, 2, 1) @ q
         dx = dh + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-        np.add.at(slopes["embed"], inputs, dx)
+        order = np.argsort(inputs, axis=None, kind="stable")
+        token, first = np.unique(inputs.ravel()[order], return_index=True)
+        slopes["embed"][token] = np.add.reduceat(dx.reshape(-1, WIDTH)[order], first, axis=0)
         return slopes | {
             "place": dx.sum(axis=0), "query": through(x, dq), "key": through(x, dk), "value": through(x, dv), "out": through(mixed, dh),
         }

@@ -28,6 +28,8 @@ NEIGHBOURS, LARGEST = 64, 2048
 SLICE = 8192
 #: Rounds that all windows are dealt to, and about how many a task trains on in a round.
 ROUNDS, TASK_WINDOWS = 4, 8192
+#: Windows in a training step, and its rate. Steps of 64 windows at a third of the rate cost twice as much and learn no better.
+STEP, RATE = 256, 0.03
 #: Words with at least this share of all tokens are kept in memory: there can be no more than its inverse of them.
 FREQUENT = 1 / (1 << 19)
 
@@ -165,7 +167,7 @@ def _train(model: Attention, place_of: np.ndarray):
             if batch.num_rows:
                 ids, scored = _windows(batch)
                 places = place_of[ids]
-                own, seen = own.fit(places[:, :-1], places[:, 1:], scored), seen + batch.num_rows
+                own, seen = own.fit(places[:, :-1], places[:, 1:], scored, RATE, STEP), seen + batch.num_rows
         if seen:
             weights = own.flat()
             weights[weights == model.flat()] = np.nan
