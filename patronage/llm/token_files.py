@@ -13,88 +13,57 @@ in each document (64-bit); control bytes; data bytes.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from patronage.llm.arrow_groups import text_slices
+from patronage.llm.bpe import byte_letters
 from patronage.llm.storage import read_table, stored
 from patronage.sources.store import job_folder
 
 END_ID = 0
-#: Ids in a block, bytes after which a new file begins, and words a worker remembers.
-BLOCK_IDS, FILE_BYTES, REMEMBERED = 1 << 20, 256 << 20, 500_000
+#: Ids in a block, and bytes after which a new file begins.
+BLOCK_IDS, FILE_BYTES = 1 << 20, 256 << 20
 
 #: How the byte-level pre-tokenizer splits a text.
-SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: The same for texts of ASCII characters alone, in a third of the time.
-ASCII_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
-
-
-def split(text: str) -> list[str]:
-    """The words of a text, as the byte-level pre-tokenizer finds them."""
-    return (ASCII_SPLIT if text.isascii() else SPLIT).findall(text)
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class ByteEncoder:
-    """The tokenizers library, asked once for each distinct word."""
+    """Ids of texts by a tokenizer file of the tokenizers library, merged by tiktoken.
+
+    Both give the same ids where an id's number is the rank of its merge, which
+    is checked; tiktoken needs a sixth of the time.
+    """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words: dict[str, bytes] = {}
-        vocabulary = self.tokenizer.get_vocab()
-        #: Bytes of each id's token, which is written with a character for each.
-        self.sizes = np.ones(max(vocabulary.values()) + 1, dtype=np.int64)
-        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def _ask(self, texts: list[str]) -> Iterator[bytes]:
-        found = [one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
-        return (ids[4 * start : 4 * end] for start, end in pairwise(accumulate(map(len, found), initial=0)))
-
-    def _ask_joined(self, words: list[str]) -> Iterator[bytes]:
-        """Ids of words that are a space and letters.
-
-        Such words stay apart in a text, so the library gets fifty at once,
-        in half the time, and the ids are cut where each word's bytes end.
-        """
-        data = b"".join(self._ask(["".join(words[k : k + 50]) for k in range(0, len(words), 50)]))
-        ends = np.cumsum([len(word.encode()) for word in words])
-        cuts = np.searchsorted(np.cumsum(self.sizes[np.frombuffer(data, "<u4")]), ends) + 1
-        return (data[4 * start : 4 * end] for start, end in pairwise([0, *cuts.tolist()]))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit numbers."""
-        cut = [None if any(token in text for token in self.special) else split(text) for text in texts]
-        wanted = set().union(*filter(None, cut))
-        missing = wanted - self.words.keys()
-        if len(self.words) + len(missing) > REMEMBERED:
-            self.words.clear()
-            missing = wanted
-        plain = [word for word in missing if word[0] == " " and word[1:].isalpha()]
-        others = list(missing.difference(plain))
-        self.words.update(zip(plain, self._ask_joined(plain)))
-        self.words.update(zip(others, self._ask(others)))
-        whole = self._ask([text for text, words in zip(texts, cut) if words is None])
-        get = self.words.__getitem__
-        return [next(whole) if words is None else b"".join(map(get, words)) for words in cut]
+        own = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as file:
+            merges = json.load(file)["model"]["merges"]
+        vocabulary = own.get_vocab(with_added_tokens=False)
+        special = {token.content: number for number, token in own.get_added_tokens_decoder().items()}
+        pairs = (pair if isinstance(pair, list) else pair.split(" ") for pair in merges)
+        if any(vocabulary[a + b] != 256 + rank for rank, (a, b) in enumerate(pairs)):
+            raise ValueError(f"{path} does not number its ids by merge")
+        byte_of = {letter: byte for byte, letter in byte_letters().items()}
+        ranks = {bytes(map(byte_of.__getitem__, token)): number for token, number in vocabulary.items() if token not in special}
+        self.merger = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> bytes:
+        """Ids as little-endian 32-bit numbers; special tokens that a text spells out count as such."""
+        return self.merger.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -132,7 +101,7 @@ def _encode(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, end = encoder(path), END_ID.to_bytes(4, "little")
         for part in text_slices(batches, "text"):
-            ids = [found + end for found in own.encode([text or "" for text in part.column("text").to_pylist()])]
+            ids = [own.encode(text or "") + end for text in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("place"), part.column("doc_id"), pa.array(ids, pa.binary())], ["place", "doc_id", "ids"])
 
     return run

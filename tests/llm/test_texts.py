@@ -6,6 +6,9 @@ import array
 import datetime as dt
 import os
 import random
+import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -269,13 +272,42 @@ def test_scores_of_texts(spark):
     assert {r.train_tokens for r in found} == {train}
 
 
+def test_word_frequencies_match_a_plain_count(spark):
+    draw = random.Random(9)
+    words = ["The", "the", "cat", "ÉTÉ", "été", "x\u00a0y", *(f"w{k}" for k in range(300))]
+    texts = [" \t".join(draw.choices(words, k=draw.randrange(40))) for _ in range(150)] + [None, "", " \n"]
+    found = language_model.word_scores(rows_of(spark, texts).select(
+        "doc_id", "text", F.xxhash64("text").alias("text_key"), language_model.held_out().alias("held_out")
+    )).collect()
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tokens = [[*filter(None, re.split("[\x20\x09-\x0d]+", (t or "").translate(lower))), None] for t in texts]
+    counts = Counter(t for k, own in enumerate(tokens) if zlib.crc32(str(k).encode()) % 7 != 2 for t in own)
+    size = counts.total()
+    assert len(found) == len(texts)
+    for row in found:
+        own = tokens[row.doc_id]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(counts[t] > 0 for t in own), size)
+        assert row.base_score == pytest.approx(sum(np.log10((counts[t] + 1) / (size + len(counts) + 1)) for t in own))
+
+
 def test_token_files_encode_as_the_library_does():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    own = token_files.ByteEncoder(path)
+    own, encoder = library("byte_bpe_50k.json"), token_files.ByteEncoder(path)
     draw = np.random.default_rng(3)
     # Made-up texts of letters, marks and spaces that are cut in unlike ways.
     parts = list("abcXYZ019'!?,.-") + ["'s", "'ll", " ", "  ", "\n", "\t ", "\x0b", "\x1c", "\x1f", "\x85", "\xa0", "é", "ß", "Ω", "漢", "٣", "²", "🙂", "e\u0301", " the", " of"]
-    texts = ["", " ", *("".join(draw.choice(parts, draw.integers(1, 60))) for _ in range(2000))]
-    expected = [np.array(own.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
-    assert own.encode(texts) == expected
-    assert own.encode(texts[::-1]) == expected[::-1]
+    texts = ["", " ", "a<|endoftext|>b", "x" * 50_000, " " * 50_000, *("".join(draw.choice(parts, draw.integers(1, 60))) for _ in range(2000))]
+    texts += [f"a{chr(c)}b {chr(c)}1 " for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    expected = own.encode_batch(texts, add_special_tokens=False)
+    assert [t for t, e in zip(texts, expected) if encoder.encode(t) != np.array(e.ids, "<u4").tobytes()] == []
+
+
+def test_files_read_back_tell_where_each_document_starts(spark, tmp_path):
+    own = library("byte_bpe_50k.json")
+    rows_of(spark, ODD * 3).repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
+    found = token_files.run_token_file_round_trip(spark, str(tmp_path)).orderBy("doc_id").collect()
+    start = 0
+    for row, text in zip(found, ODD * 3, strict=True):
+        ids = [*own.encode(text or "", add_special_tokens=False).ids, 0]
+        assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        start += len(ids)
