@@ -43,4 +43,34 @@ NOTICES = (
     Notice("cc-by-4.0", "Licensed under a Creative Commons Attribution 4.0 International License",
            ("creative commons attribution 4 0 international license",)),
     Notice("unlicense", "This is free and unencumbered software released into the public domain", ("unencumbered software released into the public domain",)),
+    # Grants that name a version.
+    *(Notice(f"gpl-{version}.0", f"""This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+        General Public License as published by the Free Software Foundation; either version {version}""",
+             ("gnu general public license", f"either version {version}")) for version in (1, 2, 3)),
+    *(Notice(f"lgpl-{version}", f"""This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+        {name} General Public License as published by the Free Software Foundation; either version {version.removesuffix(".0")} of the License""",
+             (f"gnu {name} general public license", f"either version {version.removesuffix('.0').replace('.', ' ')} of the license"))
+      for name, version in (("library", "2.0"), ("lesser", "2.1"), ("lesser", "3.0"))),
+    # Heads of whole licences.
+    Notice("gpl-1.0", "GNU General Public License Version 1, February 1989", ("license version 1 february 1989",)),
+    Notice("gpl-2.0", "GNU General Public License Version 2, June 1991", ("gnu general public license version 2 june 1991",)),
+    Notice("gpl-3.0", "GNU General Public License Version 3, 29 June 2007", ("gnu general public license version 3 29 june 2007",)),
+    Notice("lgpl-2.0", "GNU Library General Public License Version 2, June 1991", ("library general public license version 2 june 1991",)),
+    Notice("lgpl-2.1", "GNU Lesser General Public License Version 2.1, February 1999", ("license version 2 1 february 1999",)),
+    Notice("lgpl-3.0", "GNU Lesser General Public License Version 3, 29 June 2007", ("lesser general public license version 3 29 june 2007",)),
+    Notice("agpl-3.0", "GNU Affero General Public License Version 3, 19 November 2007", ("license version 3 19 november 2007",)),
+    Notice("gfdl-1.2", "GNU Free Documentation License Version 1.2, November 2002", ("license version 1 2 november 2002",)),
+    Notice("gfdl-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008", ("license version 1 3 3 november 2008",)),
+    Notice("apache-2.0", "Apache License Version 2.0, January 2004", ("apache license version 2 0 january 2004",)),
+    Notice("mpl-1.1", "Mozilla Public License Version 1.1", ("mozilla public license version 1 1",)),
+    Notice("mpl-2.0", "Mozilla Public License Version 2.0", ("mozilla public license version 2 0",)),
+    Notice("epl-2.0", "Eclipse Public License - v 2.0", ("eclipse public license v 2 0",)),
+    Notice("bsl-1.0", "Boost Software License - Version 1.0 - August 17th, 2003", ("boost software license version 1 0",)),
+    Notice("cc0-1.0", "Creative Commons Legal Code CC0 1.0 Universal", ("cc0 1 0 universal",)),
+    Notice("artistic-1.0", """The intent of this document is to state the conditions under which a Package may be copied, such that the
+        Copyright Holder maintains some semblance of artistic control over the development of the package""",
+           ("some semblance of artistic control",)),
+    Notice("zlib", """In no event will the authors be held liable for any damages arising from the use of this software. Permission is
+        granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it
+        freely""", ("permission is granted to anyone to use this software for any purpose",)),
 )

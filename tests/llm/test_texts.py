@@ -136,6 +136,29 @@ def test_notices_count_with_a_few_words_missing_or_added(spark):
     assert [found[k] for k in range(8)] == [["isc"], ["isc"], ["cc-by-4.0"], ["cc-by-4.0"], ["gpl", "gpl-3.0"], ["mpl-2.0"], [], []]
 
 
+def test_versions_of_licences_are_told_apart(spark):
+    grant = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        "gpl-2.0": grant.format("program", "General Public License", 2), "gpl-3.0": grant.format("program", "General Public License", 3),
+        "lgpl-2.1": grant.format("library", "Lesser General Public License", 2.1), "lgpl-3.0": "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007",
+        "gpl-1.0": "GNU GENERAL PUBLIC LICENSE\n\tVersion 1, February 1989\n", "gfdl-1.2": "GNU Free Documentation License\nVersion 1.2, November 2002",
+        "mpl-1.1": "MOZILLA PUBLIC LICENSE\nVersion 1.1\n-----", "cc0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal",
+    }
+    found = license_scan.scan_licences(rows_of(spark, [f"{PROSE}\n{text} {PROSE}" for text in texts.values()])).orderBy("doc_id").collect()
+    versions = [[label for label in r.labels if any(c.isdigit() for c in label)] for r in found]
+    assert versions == [[label] for label in texts]
+
+
+@pytest.mark.skipif(not os.path.isdir("/usr/share/common-licenses"), reason="needs the licence texts that some systems install")
+def test_installed_licence_texts_get_their_own_label(spark):
+    folder = "/usr/share/common-licenses"
+    names = sorted(name for name in os.listdir(folder) if not os.path.islink(os.path.join(folder, name)))
+    texts = [open(os.path.join(folder, name), encoding="utf-8", errors="replace").read() for name in names]
+    found = {names[r.doc_id]: r.labels for r in license_scan.scan_licences(rows_of(spark, texts)).collect()}
+    own = {"BSD": "bsd", "Artistic": "artistic-1.0", "GPL-1": "gpl-1.0", "GPL-2": "gpl-2.0", "GPL-3": "gpl-3.0", "LGPL-2": "lgpl-2.0", "LGPL-3": "lgpl-3.0"}
+    assert {name: labels for name, labels in found.items() if own.get(name, name.lower()) not in labels} == {}
+
+
 def test_mix_repeats_small_sources_within_the_limit(spark):
     rows = [(k, PROSE, "large" if k < 600 else "small" if k < 900 else None, 0) for k in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_block int")
