@@ -1,9 +1,11 @@
 """Near-duplicate vectors: sign hashing finds candidates, exact cosines decide.
 
 A vector's code in one hash table is the signs of its products with a few
-random hyperplanes.  Vectors with one code are compared by a matrix product in
-double precision, in blocks of bounded size; a pair that meets in several
-tables counts in the first.  Equal vectors are one node with a multiplicity,
+random hyperplanes.  Vectors with one code meet in blocks of bounded size, at
+first as the signs of all tables, packed into a few dozen bytes: how many agree
+tells the angle, and most chance meetings end there.  Only the others are
+compared in full, by a matrix product in double precision; a pair that meets in
+several tables counts in the first.  Equal vectors are one node with a multiplicity,
 and no pair is ever listed: a block returns a count for each vector and a
 spanning forest of its links.
 """
@@ -27,8 +29,8 @@ from patronage.llm.word_hashes import mix
 
 #: Vectors that one task compares with as many others, and about how many should share a code.
 BLOCK, CROWD = 2000, 500
-#: Chance that a pair right at the threshold shares no code.
-MISS = 1e-7
+#: Chance that a pair right at the threshold shares no code, and that too few of its signs agree.
+MISS, FEW_SIGNS = 1e-7, 1e-9
 
 
 def table_layout(vectors: int, threshold: float) -> tuple[int, int]:
@@ -38,6 +40,21 @@ def table_layout(vectors: int, threshold: float) -> tuple[int, int]:
     return bits, math.ceil(math.log(MISS) / math.log(1 - same))
 
 
+def least_agreement(signs: int, threshold: float) -> int:
+    """How many of two vectors' signs must agree before their cosine may reach the threshold.
+
+    At the threshold itself, fewer agree with a chance of one in a billion.
+    """
+    same = 1 - math.acos(threshold) / math.pi
+    below = 0.0
+    for agree in range(signs + 1):
+        below += math.exp(math.lgamma(signs + 1) - math.lgamma(agree + 1) - math.lgamma(signs - agree + 1)
+                          + agree * math.log(same) + (signs - agree) * math.log(1 - same))
+        if below > FEW_SIGNS:
+            return agree
+    return signs
+
+
 @lru_cache(maxsize=16)
 def _planes(size: int, bits: int, tables: int) -> np.ndarray:
     return np.random.default_rng(size).standard_normal((size, tables * bits))
@@ -50,6 +67,7 @@ def _codes(bits: int, tables: int):
             known = np.zeros(batch.num_rows, dtype=bool)
             raw: list[bytes | None] = [None] * batch.num_rows
             codes: list[bytes | None] = [None] * batch.num_rows
+            packed: list[bytes | None] = [None] * batch.num_rows
             column = batch.column("vector")
             sizes = np.asarray(column.value_lengths().fill_null(0))
             gaps = np.concatenate([[0], np.cumsum(np.asarray(column.flatten().is_null(), dtype=np.int64))])
@@ -66,11 +84,11 @@ def _codes(bits: int, tables: int):
                 spread = np.random.default_rng(7).integers(1, 1 << 63, size, dtype=np.uint64) | np.uint64(1)
                 keys[rows] = mix((mix(block.view(np.uint64)) * spread).sum(axis=1, dtype=np.uint64) + np.uint64(size)).view(np.int64)
                 known[rows] = True
-                for row, vector, own in zip(rows.tolist(), block, code.astype(np.int32)):
-                    raw[row], codes[row] = vector.tobytes(), own.tobytes()
+                for row, vector, own, bits_of in zip(rows.tolist(), block, code.astype(np.int32), np.packbits(signs, axis=1)):
+                    raw[row], codes[row], packed[row] = vector.tobytes(), own.tobytes(), bits_of.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("vec_id"), pa.array(keys, mask=~known), pa.array(raw, pa.binary()), pa.array(codes, pa.binary()), pa.array(sizes, pa.int32())],
-                ["vec_id", "vec_key", "vector", "codes", "size"],
+                [batch.column("vec_id"), pa.array(keys, mask=~known), pa.array(raw, pa.binary()), pa.array(codes, pa.binary()), pa.array(packed, pa.binary()), pa.array(sizes, pa.int32())],
+                ["vec_id", "vec_key", "vector", "codes", "signs", "size"],
             )
 
     return run
@@ -88,9 +106,33 @@ def _rows_by_code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
+#: What tells blocks apart, and a vector's place in one.
+BLOCK_KEY, PLACE = ["size", "number", "code", "low", "high"], "vec_key long, size int, number int, code int, low long, high long, side boolean"
+
+
+def _likely_rows(signs: int, least: int):
+    """The rows of each block that agree with another one in at least so many signs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, groups in whole_groups(batches, BLOCK_KEY, rows=BLOCK):
+            side = table.column("side").to_numpy()
+            inner = table.column("low").to_numpy() == table.column("high").to_numpy()
+            own = np.unpackbits(binary_rows(table.column("signs"), "u1"), axis=1, count=signs).astype(np.float32) * 2 - 1
+            likely = np.zeros(len(own), dtype=bool)
+            for first, last in zip(*(np.searchsorted(groups, np.unique(groups), side=s) for s in ("left", "right"))):
+                near = own[first:last] @ own[first:last].T >= 2 * least - signs  # those that agree less those that don't
+                np.fill_diagonal(near, False)
+                if not inner[first]:
+                    near &= side[first:last, None] != side[None, first:last]
+                likely[first:last] = near.any(axis=1)
+            yield from table.drop(["signs"]).filter(pa.array(likely)).to_batches()
+
+    return run
+
+
 def _block_links(threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, groups in whole_groups(batches, ["size", "number", "code", "low", "high"], rows=BLOCK):
+        for table, groups in whole_groups(batches, BLOCK_KEY, rows=BLOCK):
             keys, copies = table.column("vec_key").to_numpy(), table.column("copies").to_numpy()
             side, number = table.column("side").to_numpy(), table.column("number").to_numpy()
             inner = table.column("low").to_numpy() == table.column("high").to_numpy()
@@ -140,11 +182,11 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """
     bits, tables = table_layout(vectors.count(), threshold)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
-    schema = "vec_id long, vec_key long, vector binary, codes binary, size int"
+    schema = "vec_id long, vec_key long, vector binary, codes binary, signs binary, size int"
     coded = stored(rows.mapInArrow(_codes(bits, tables), schema), "coded-vectors")
     ids = coded.select("vec_id", "vec_key")
     nodes = coded.where("vec_key is not null").groupBy("vec_key").agg(
-        F.count("*").alias("copies"), F.min("vec_id").alias("first_id"), *(F.first(c).alias(c) for c in ("vector", "codes", "size"))
+        F.count("*").alias("copies"), F.min("vec_id").alias("first_id"), *(F.first(c).alias(c) for c in ("vector", "codes", "signs", "size"))
     )
     nodes = stored(nodes, "vectors")
     by_code = nodes.select("vec_key", "codes", "size").mapInArrow(_rows_by_code, "vec_key long, size int, number int, code int")
@@ -153,8 +195,10 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     own = F.pmod(F.xxhash64("vec_key"), "blocks")
     placed = by_code.join(crowds, code).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     placed = placed.select("vec_key", *code, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).alias("side"))
-    task = [*code, "low", "high"]
-    found = placed.join(nodes.select("vec_key", "copies", "vector", "codes"), "vec_key").repartition(*task).sortWithinPartitions(*task)
+    met = placed.join(nodes.select("vec_key", "signs"), "vec_key").repartition(*BLOCK_KEY).sortWithinPartitions(*BLOCK_KEY)
+    met = met.select(*(field.split()[0] for field in PLACE.split(", ")), "signs")
+    likely = stored(met.mapInArrow(_likely_rows(bits * tables, least_agreement(bits * tables, threshold)), PLACE), "likely-rows")
+    found = likely.join(nodes.select("vec_key", "copies", "vector", "codes"), "vec_key").repartition(*BLOCK_KEY).sortWithinPartitions(*BLOCK_KEY)
     found = stored(found.mapInArrow(_block_links(threshold), "a long, b long, links long"), "vector-links")
     counts = found.where("links > 0").groupBy(F.col("a").alias("vec_key")).agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("links = 0").select("a", "b")).withColumnRenamed("node", "vec_key")

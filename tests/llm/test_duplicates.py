@@ -86,6 +86,21 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == dict.fromkeys(range(1, 41), 1) | dict.fromkeys(range(100, 130), 100)
 
 
+def test_pairs_right_at_the_threshold_are_found_among_many_vectors(spark):
+    """Made-up vectors: 4,000 pairs with a cosine of 0.9501, and 4,000 vectors without a partner."""
+    draw = np.random.default_rng(12)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    first = unit(draw.standard_normal((4000, 64)))
+    other = draw.standard_normal((4000, 64))
+    other = unit(other - (other * first).sum(axis=1, keepdims=True) * first)
+    vectors = np.concatenate([first, 0.9501 * first + np.sqrt(1 - 0.9501**2) * other, draw.standard_normal((4000, 64))])
+    bits, tables = embedding_dedup.table_layout(len(vectors), 0.95)
+    assert bits >= 5 and embedding_dedup.least_agreement(bits * tables, 0.95) > 0.6 * bits * tables
+    frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.similar_vectors(frame).collect()}
+    assert found == {k: (int(k < 8000), k - 4000 if 4000 <= k < 8000 else k) for k in range(12_000)}
+
+
 @pytest.mark.parametrize("block", [3, 2000])
 def test_vector_links_match_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(embedding_dedup, "BLOCK", block)
