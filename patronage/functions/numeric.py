@@ -58,8 +58,3 @@ def truncated_percent(part: Column | str, whole: Column | str) -> Column:
 def integer_mean(total: Column | str, count: Column | str) -> Column:
     """Mean of integers as ``total div count``, truncating toward zero; NULL for no values."""
     return int_div(_col(total).cast("bigint"), _col(count).cast("bigint"))
-
-
-def round_half_up(c: Column | str, places: int) -> Column:
-    """Round an exact decimal half away from zero and return it as a double."""
-    return F.round(_col(c), places).cast("double")

@@ -102,11 +102,6 @@ def distance_km(c: Column | str) -> Column:
     return _col(c).try_cast("double")
 
 
-def distance_decimal(c: Column | str) -> Column:
-    """Parsed distance text as an exact decimal, for sums and means that must round exactly."""
-    return _col(c).try_cast("decimal(28,10)")
-
-
 def duration_minutes(c: Column | str) -> Column:
     """Parsed duration text as an int."""
     return _col(c).try_cast("int")
