@@ -20,16 +20,18 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
+def follow(stream: DataFrame, folder: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Hand every batch that has arrived since the last call to ``write``, with its number; progress is kept under ``folder``."""
+    query = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(write)
+    query.trigger(availableNow=True).start().awaitTermination()
+
+
 def drain(stream: DataFrame, folder: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Reduce and write every batch that has arrived since the last call; returns the rows of all batches so far.
 
     Progress is kept under ``folder`` too, so a later call goes on from there.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(reduce(batch), f"{folder}/rows", batch_id)
-
-    query = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(write)
-    query.trigger(availableNow=True).start().awaitTermination()
+    follow(stream, folder, lambda batch, batch_id: write_batch(reduce(batch), f"{folder}/rows", batch_id))
     spark = stream.sparkSession
     none = reduce(spark.createDataFrame([], stream.schema))
     write_batch(none, f"{folder}/rows", -1)  # so that there is a table before the first row arrives

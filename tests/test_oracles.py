@@ -13,8 +13,9 @@ import pytest
 from oracle import assert_same
 from patronage.plans import audits, cleaning, delivery, loyalty, offers, orders, reports, retention, subscriptions
 from patronage.streaming import jobs as streams
+from patronage.streaming import trading
 
-MODULES = [loyalty, offers, cleaning, delivery, orders, subscriptions, retention, reports, audits, streams]
+MODULES = [loyalty, offers, cleaning, delivery, orders, subscriptions, retention, reports, audits, streams, trading]
 
 
 def _pairs():
@@ -66,7 +67,7 @@ def test_sorted_results_keep_their_order(spark, sf_small, odd, run, sql):
 
 CLOCK_JOBS = [p for p in PAIRS if any(word in p.id for word in (
     "hour", "weekday", "pickup_wait", "prep_time", "speeds", "signups", "starts_by_month", "order_summary",
-    "staging", "type_deliveries", "welcome", "ledger", "delivered_orders", "stream_status",
+    "staging", "type_deliveries", "welcome", "ledger", "delivered_orders", "stream_status", "daily_trading",
 ))]
 
 
