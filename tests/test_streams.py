@@ -72,7 +72,7 @@ def arriving(spark, odd):
     root = tempfile.mkdtemp(prefix="arriving-")
     for name in ("purchases", "order_lines", "deliveries", "subscriptions"):
         load(spark, odd, name).repartition(4).write.parquet(os.path.join(root, f"{name}.parquet"))
-    for name in ("menu", "members", "couriers", "dish_names", "dish_recipes", "toppings", "plans"):
+    for name in ("menu", "members", "couriers", "dish_names", "dish_recipes", "dish_prices", "toppings", "plans"):
         load(spark, odd, name).write.parquet(os.path.join(root, f"{name}.parquet"))
     return root
 
@@ -111,7 +111,7 @@ def test_hourly_units_count_lines_however_late_they_arrive(spark, odd):
     lines.repartition("week").sortWithinPartitions("order_time").drop("week").write.parquet(
         os.path.join(root, "order_lines.parquet")
     )
-    for name in ("purchases", "menu", "members", "deliveries", "couriers", "dish_names", "dish_recipes", "toppings",
+    for name in ("purchases", "menu", "members", "deliveries", "couriers", "dish_names", "dish_recipes", "dish_prices", "toppings",
                  "subscriptions", "plans"):
         load(spark, odd, name).write.parquet(os.path.join(root, f"{name}.parquet"))
     out = tempfile.mkdtemp(prefix="hourly-")
