@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.settings import TASK_SIZES, apply_unset
 from patronage.sources.tables import SCHEMAS, table_path
 
 
@@ -17,6 +18,7 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     folder with a file-name filter.  ``max_files_per_trigger`` bounds the
     size of each micro-batch.
     """
+    apply_unset(spark, TASK_SIZES)
     path = table_path(root, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 
-from patronage.settings import MAX_SHUFFLE_PARTITIONS, apply_unset, cluster_settings, input_size
+from patronage.settings import MAX_SHUFFLE_PARTITIONS, TASK_SIZES, apply_unset, cluster_settings, input_size
+from patronage.sources.streams import read_stream
+from patronage.sources.tables import load
 
 
 def test_shuffle_partitions_follow_the_input_within_bounds():
     small = cluster_settings(10 * 2**20, 16)
     assert small["spark.sql.shuffle.partitions"] == "32"
     mid = cluster_settings(4 * 2**40, 800)
-    assert mid["spark.sql.shuffle.partitions"] == str(4 * 2**40 // (4 * 256 * 2**20))
+    assert mid["spark.sql.shuffle.partitions"] == str(min(4 * 2**40 // (4 * 8 * 2**20), MAX_SHUFFLE_PARTITIONS))
+    assert cluster_settings(2**40, 800)["spark.sql.shuffle.partitions"] == str(2**40 // (4 * 8 * 2**20))
     huge = cluster_settings(100 * 2**40, 8000)
     assert huge["spark.sql.shuffle.partitions"] == str(MAX_SHUFFLE_PARTITIONS)
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
@@ -27,3 +30,13 @@ def test_apply_unset_keeps_session_values(spark):
 def test_input_size_is_that_of_the_files(spark, sf_small):
     files = [os.path.join(folder, name) for folder, _, names in os.walk(sf_small) for name in names if name.endswith(".parquet")]
     assert input_size(spark, sf_small) == sum(map(os.path.getsize, files))
+
+
+def test_reading_a_table_bounds_what_a_task_holds(spark, sf_small):
+    for read in (load, read_stream):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", "12345678")
+        read(session, sf_small, "purchases")
+        assert session.conf.get("spark.sql.files.maxPartitionBytes") == "12345678"
+        name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+        assert session.conf.get(name) == TASK_SIZES[name]
