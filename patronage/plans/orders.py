@@ -67,17 +67,16 @@ def dish_revenue_share(lines: DataFrame, deliveries: DataFrame, dish_names: Data
     """Delivered units and revenue per dish name, with each name's share of both.
 
     Each unit earns the price of its own dish id, so ids that share a name may
-    have prices of their own.  The totals are windows over one row per dish.
+    have prices of their own.  The totals are sums over one row per dish.
     """
     by_id = delivered_lines(lines, deliveries).groupBy("dish_id").agg(F.count("*").alias("sold"))
     rows = by_id.join(dish_names.select("dish_id", "dish_name"), "dish_id").join(dish_prices.select("dish_id", "price"), "dish_id", "left")
     dishes = rows.groupBy("dish_name").agg(
         F.sum("sold").alias("units"), F.coalesce(F.sum(F.col("price") * F.col("sold")), F.lit(0)).cast(MONEY).alias("revenue")
     )
-    everything = Window.partitionBy()
     return dishes.select(
-        "dish_name", "units", _share(F.col("units"), F.sum("units").over(everything)).alias("units_pct"),
-        "revenue", _share(F.col("revenue"), F.sum("revenue").over(everything)).alias("revenue_pct"),
+        "dish_name", "units", _share(F.col("units"), dishes.select(F.sum("units")).scalar()).alias("units_pct"),
+        "revenue", _share(F.col("revenue"), dishes.select(F.sum("revenue")).scalar()).alias("revenue_pct"),
     )
 
 
