@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.calendar import month_start
@@ -101,12 +101,20 @@ def recurring_revenue_changes(subscriptions: DataFrame, plans: DataFrame, yearly
         *(F.sum(F.when(F.col("cause") == name, F.col("gained"))).alias(name) for name in MOVES)
     )
     span = subscriptions.agg(month_start(F.min("start_date")).alias("low"), month_start(F.max("start_date")).alias("high"))
-    months = span.where("low IS NOT NULL").select(F.explode(F.sequence("low", "high", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    each = F.expr("INTERVAL 1 MONTH")
+    months = span.where("low IS NOT NULL").select(F.explode(F.sequence("low", "high", each)).alias("month"), "high")
     filled = months.join(sums, "month", "left").select(
-        "month", *(F.coalesce(name, zero).cast("decimal(18,2)").alias(name) for name in MOVES)
+        "month", "high", *(F.coalesce(name, zero).cast("decimal(18,2)").alias(name) for name in MOVES)
+    )
+
+    def counted_in(month: Column) -> Column:
+        """What a month adds to itself or to a later one: its moves stay its own, their sum lasts."""
+        own = (F.when(month == F.col("month"), F.col(name)).otherwise(zero).alias(name) for name in MOVES)
+        return F.struct(month.alias("month"), *own, sum(map(F.col, MOVES), F.lit(0)).alias("closing"))
+
+    return filled.select(F.inline(F.transform(F.sequence("month", "high", each), counted_in))).groupBy("month").agg(
+        *(F.sum(name).cast("decimal(18,2)").alias(name) for name in (*MOVES, "closing"))
     )
-    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # a row for each month
-    return filled.withColumn("closing", F.sum(sum(map(F.col, MOVES), F.lit(0))).over(so_far).cast("decimal(18,2)"))
 
 
 RECURRING_REVENUE_CHANGES_SQL = """
