@@ -162,8 +162,8 @@ class Attention:
 _EARLIER = np.tril(np.ones((WINDOW, WINDOW), dtype=np.float32))
 
 
-def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Overlapping windows over sequences that lie one after the other between ``bounds``.
+def windows(bounds: np.ndarray, overlap: int = OVERLAP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows over sequences that lie one after the other between ``bounds``; each repeats ``overlap`` tokens of the last.
 
     Each sequence begins with a start mark.  Returns for each window its
     sequence, the places of its tokens (one more than ``WINDOW``, so that each
@@ -171,11 +171,11 @@ def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     every one is scored by exactly one window.
     """
     steps = np.diff(bounds) - 1
-    fresh = WINDOW - OVERLAP
+    fresh = WINDOW - overlap
     count = np.where(steps > 0, 1 + np.maximum(0, -(-(steps - WINDOW) // fresh)), 0)
     sequence = np.repeat(np.arange(len(steps)), count)
     number = np.arange(len(sequence)) - np.repeat(np.cumsum(count) - count, count)
     places = (bounds[sequence] + number * fresh)[:, None] + np.arange(WINDOW + 1)
     last = bounds[sequence + 1, None] - 1
-    scored = (places[:, 1:] <= last) & ((number == 0)[:, None] | (np.arange(WINDOW) >= OVERLAP))
+    scored = (places[:, 1:] <= last) & ((number == 0)[:, None] | (np.arange(WINDOW) >= overlap))
     return sequence, np.minimum(places, last), scored

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.arrow_groups import text_slices
-from patronage.llm.attention_model import OVERLAP, WINDOW, Attention, windows
+from patronage.llm.attention_model import WINDOW, Attention, windows
 from patronage.llm.bpe import tokenizer
 from patronage.llm.storage import read_table, stored
 from patronage.llm.word_hashes import mix, words_of
@@ -26,8 +26,11 @@ from patronage.llm.word_hashes import mix, words_of
 NEIGHBOURS, LARGEST = 64, 2048
 #: Weights that tasks hand over in one row.
 SLICE = 8192
-#: Rounds that all windows are dealt to, and about how many a task trains on in a round.
-ROUNDS, TASK_WINDOWS = 4, 8192
+#: Rounds that all windows are dealt to.
+ROUNDS = 4
+#: Windows a task trains on in a round: the smaller number up to ``SPREAD`` tasks; beyond, up to the
+#: larger, since each task hands over all weights that it changed.
+TASK_WINDOWS, SPREAD = (8192, 65536), 16
 #: Windows in a training step, and its rate. Steps of 64 windows at a third of the rate cost twice as much and learn no better.
 STEP, RATE = 256, 0.03
 #: Words with at least this share of all tokens are kept in memory: there can be no more than its inverse of them.
@@ -106,7 +109,7 @@ def id_groups(counts: np.ndarray, neighbours: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _dealt_windows(turn: int):
-    """The windows of each sequence that are dealt to one of the rounds.
+    """The windows of each sequence that are dealt to one of the rounds; they don't overlap, so no token is worked on twice.
 
     A window's ids come before a mask of those to predict.  ``deal`` comes from
     the row's hash and the window's number, which spreads the windows of a long
@@ -116,7 +119,7 @@ def _dealt_windows(turn: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "ids"):
             ids, bounds = _sequences(part)
-            sequence, places, scored = windows(bounds)
+            sequence, places, scored = windows(bounds, overlap=0)
             count = np.bincount(sequence, minlength=len(bounds) - 1)
             number = np.arange(len(sequence)) - np.repeat(np.cumsum(count) - count, count)
             deal = mix(part.column("key").to_numpy().view(np.uint64)[sequence] + number.astype(np.uint64))
@@ -193,6 +196,12 @@ def _mean_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pydict({"slice": [number], "weights": [mean.astype(np.float32).tobytes()]})
 
 
+def training_tasks(windows_a_round: int) -> int:
+    """Tasks that share a round's windows."""
+    few, many = TASK_WINDOWS
+    return max(1, min(windows_a_round // few, SPREAD), windows_a_round // many)
+
+
 def train(coded: DataFrame) -> tuple[Attention, np.ndarray]:
     """The model and each id's place in it, from all rows not held out.
 
@@ -212,8 +221,8 @@ def train(coded: DataFrame) -> tuple[Attention, np.ndarray]:
     unseen = place_of[counts == 0]
     model.weights["embed"][unseen], model.weights["head"][:, unseen] = 0, 0  # nothing is known of them but that they are rare
     keyed = known.select(F.xxhash64("doc_id", "text_key").alias("key"), "ids")
-    most = counts.sum() // (WINDOW - OVERLAP) + counts[0]  # windows there can be: full ones, and the last of each text
-    tasks = max(1, int(most) // (ROUNDS * TASK_WINDOWS))
+    most = counts.sum() // WINDOW + counts[0]  # windows there can be: full ones, and the last of each text
+    tasks = training_tasks(int(most) // ROUNDS)
     for number in range(ROUNDS):
         dealt = keyed.mapInArrow(_dealt_windows(number), "deal long, window binary").repartition(tasks, "deal")
         parts = dealt.mapInArrow(_train(model, place_of), "slice long, n long, weights binary")

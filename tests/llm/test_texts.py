@@ -230,6 +230,14 @@ def test_every_token_of_a_text_is_trained_on_once_and_counted_as_a_neighbour():
     assert found == {(0, 0): 1, (0, 2): 1, (1, 0): 4, (1, 2): 1, (29, 2): 1, (499, 2): 1, (2999, 2): 1, (8, 1): 3, (6, 3): 3}
 
 
+def test_training_works_on_no_token_twice_and_hands_over_few_weights():
+    text = np.concatenate([[0], np.arange(1, 32 * 40), [0]]).astype("<u2")
+    batch = pa.RecordBatch.from_pydict({"key": [5], "ids": [text.tobytes()]})
+    dealt = [part for turn in range(language_model.ROUNDS) for part in language_model._dealt_windows(turn)([batch])]
+    assert sum(part.num_rows for part in dealt) == 40
+    assert [language_model.training_tasks(n) for n in (0, 9000, 100_000, 1_000_000, 10_000_000)] == [1, 1, 12, 16, 152]
+
+
 def test_rare_ids_with_like_neighbours_are_told_apart():
     """Made-up ids: 2000 is followed by 2002 and 2001 by 2003, all four between the same marks."""
     draw = np.random.default_rng(4)
