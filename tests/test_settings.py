@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
-from patronage.settings import MAX_SHUFFLE_PARTITIONS, TASK_SIZES, apply_unset, cluster_settings, input_size
+from pyspark.sql import functions as F
+
+from patronage import settings
+from patronage.settings import FIRST_PARTITIONS, MAX_SHUFFLE_PARTITIONS, TASK_SIZES, apply_unset, cluster_settings, input_size, split_shuffles
 from patronage.sources.streams import read_stream
 from patronage.sources.tables import load
 
@@ -40,3 +43,27 @@ def test_reading_a_table_bounds_what_a_task_holds(spark, sf_small):
         assert session.conf.get("spark.sql.files.maxPartitionBytes") == "12345678"
         name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
         assert session.conf.get(name) == TASK_SIZES[name]
+
+
+def test_a_large_table_gets_more_reduce_tasks_not_larger_ones(spark, tmp_path, monkeypatch):
+    spark.range(20_000).selectExpr("id AS customer_id", "0 AS plan_id", "DATE'2020-01-01' AS start_date").write.parquet(f"{tmp_path}/subscriptions.parquet")
+    monkeypatch.setattr(settings, "TABLE_BYTES_A_PARTITION", 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    groups = load(session, str(tmp_path), "subscriptions").groupBy("customer_id").count()
+    tasks = groups.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert len(tasks) > 20 and max(row["count"] for row in tasks) < 2000
+
+
+def test_shuffles_keep_a_number_that_the_session_names(spark):
+    session = spark.newSession()
+    split_shuffles(session, 0)
+    assert session.conf.get(FIRST_PARTITIONS, None) is None
+    for gigabytes, partitions in ((4, "2048"), (8, "4096"), (1, "4096")):
+        split_shuffles(session, gigabytes << 30)
+        assert session.conf.get(FIRST_PARTITIONS) == partitions
+    session.conf.set(FIRST_PARTITIONS, "50")
+    split_shuffles(session, 8 << 30)
+    assert session.conf.get(FIRST_PARTITIONS) == "50"
