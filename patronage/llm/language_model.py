@@ -62,8 +62,8 @@ def _sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1 << 16, dtype=np.int64)
-    for batch in batches:
-        ids, bounds = _sequences(batch)
+    for part in text_slices(batches, "ids"):
+        ids, bounds = _sequences(part)
         total += np.bincount(ids, minlength=1 << 16)
         total[0] -= len(bounds) - 1  # start marks are given, not predicted
     seen = np.flatnonzero(total)
@@ -145,7 +145,7 @@ def _count_neighbours(frequent: np.ndarray):
         size = 2 * len(frequent)
         number, total = np.full(1 << 16, -1), np.zeros((1 << 16) * size, dtype=np.int64)
         number[frequent] = np.arange(len(frequent))
-        for part in text_slices(batches, "ids", 16 << 20):
+        for part in text_slices(batches, "ids", 1 << 19):  # the arrays below take about 40 times as much
             ids, bounds = _sequences(part)
             inner = np.ones(len(ids), bool)
             inner[bounds[1:] - 1] = False  # the last id of a text has none after it

@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -230,6 +231,19 @@ def test_every_token_of_a_text_is_trained_on_once_and_counted_as_a_neighbour():
     assert found == {(0, 0): 1, (0, 2): 1, (1, 0): 4, (1, 2): 1, (29, 2): 1, (499, 2): 1, (2999, 2): 1, (8, 1): 3, (6, 3): 3}
 
 
+def test_counting_ids_and_neighbours_takes_little_memory():
+    """Made-up ids: one batch with 4,000 texts of 1,000 ids."""
+    ids = np.tile(np.append(np.arange(999), 0).astype("<u2"), 4000)
+    batch = pa.RecordBatch.from_pydict({"ids": [part.tobytes() for part in ids.reshape(4000, 1000)]})
+    tables = (1 << 16) * 2 * 8 * 8  # the counts of eight frequent ids beside all others
+    tracemalloc.start()
+    (counts,), (pairs,) = language_model._count_ids([batch]), language_model._count_neighbours(np.arange(8))([batch])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts.num_rows == 999 and set(pairs.column("n").to_pylist()) == {4000}
+    assert peak < tables + (40 << 20)
+
+
 def test_training_works_on_no_token_twice_and_hands_over_few_weights():
     text = np.concatenate([[0], np.arange(1, 32 * 40), [0]]).astype("<u2")
     batch = pa.RecordBatch.from_pydict({"key": [5], "ids": [text.tobytes()]})
