@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from patronage import settings
 from patronage.settings import FIRST_PARTITIONS, MAX_SHUFFLE_PARTITIONS, TASK_SIZES, apply_unset, cluster_settings, input_size, split_shuffles
 from patronage.sources.streams import read_stream
-from patronage.sources.tables import load
+from patronage.sources.tables import SCHEMAS, load
 
 
 def test_shuffle_partitions_follow_the_input_within_bounds():
@@ -57,6 +57,22 @@ def test_a_large_table_gets_more_reduce_tasks_not_larger_ones(spark, tmp_path, m
     assert len(tasks) > 20 and max(row["count"] for row in tasks) < 2000
 
 
+def test_rows_of_a_large_row_group_are_combined_in_several_tasks(spark, tmp_path, monkeypatch):
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("id AS customer_id", "CAST(id % 5 AS int) AS plan_id", "DATE'2020-01-01' AS start_date")
+    rows.write.parquet(f"{tmp_path}/subscriptions.parquet")
+    monkeypatch.setattr(settings, "SMALL_FILE_BYTES", 1000)
+    assert settings.largest_row_group(spark, f"{tmp_path}/subscriptions.parquet") == 20_000
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    assert load(session, str(tmp_path), "subscriptions").select(F.spark_partition_id()).distinct().count() == 1
+    monkeypatch.setattr(settings, "ROW_GROUP_ROWS", 10_000)
+    table = load(session, str(tmp_path), "subscriptions")
+    assert table.schema == SCHEMAS["subscriptions"] and sorted(table.collect()) == sorted(rows.collect())
+    tasks = table.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(tasks) > 3 and max(row["count"] for row in tasks) < 10_000
+
+
 def test_shuffles_keep_a_number_that_the_session_names(spark):
     session = spark.newSession()
     split_shuffles(session, 0)
